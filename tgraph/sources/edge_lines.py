@@ -57,10 +57,10 @@ def parse_edge_lines(lines: DataFrame, time_min: int = iv.TIME_MIN, time_max: in
         "line",
         "_stripped",
         F.size("_tok").alias("_n"),
-        F.element_at("_tok", 1).alias("_t1"),
-        F.element_at("_tok", 2).alias("_t2"),
-        F.when(F.size("_tok") >= 2, F.element_at("_tok", -2)).alias("_tp"),
-        F.when(F.size("_tok") >= 2, F.element_at("_tok", -1)).alias("_tl"),
+        F.try_element_at("_tok", F.lit(1)).alias("_t1"),
+        F.try_element_at("_tok", F.lit(2)).alias("_t2"),
+        F.when(F.size("_tok") >= 2, F.try_element_at("_tok", F.lit(-2))).alias("_tp"),
+        F.when(F.size("_tok") >= 2, F.try_element_at("_tok", F.lit(-1))).alias("_tl"),
     )
     n = F.col("_n")
     ends_ok = _is_int(F.col("_t1")) & _is_int(F.col("_t2"))
