@@ -7,8 +7,11 @@ be infinite or NaN, and a NaN gain must never win a comparison.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tgraph.functions.intervals import col
 
@@ -45,11 +48,27 @@ def density(r, a) -> Column:
     return ieee_div(F.lit(2.0) * a, F.pow(r, F.lit(2.0)))
 
 
-def _staged_div(df: DataFrame, out: str, n: Column, d: Column, tmp: str) -> DataFrame:
-    """out = n / d (IEEE), with n and d first materialised as columns so the division guard
-    refers to plain column values instead of repeating the sub-expressions."""
-    df = df.withColumns({tmp + "n": n, tmp + "d": d})
-    return df.withColumn(out, ieee_div(tmp + "n", tmp + "d")).drop(tmp + "n", tmp + "d")
+def insertion_gain_values(r, a, b, d_in, d_out, w, v):
+    """The insertion gain on numpy arrays (or scalars) of doubles; see :func:`with_insertion_gain`.
+    Plain IEEE arithmetic: x/0 is a signed infinity and 0/0 is NaN, exactly as on the JVM."""
+    with np.errstate(all="ignore"):
+        R, I, O, W = r, d_in, d_out, w
+        D = (2.0 * a) / np.power(R, 2.0)
+        Q = (b - I) / R
+        BD = (R - 1.0) * (R - 2.0) * np.power(D, 3.0)
+        t1 = ((R - 1.0) * D + 1.0 + Q) * (I - 1.0) * D / (
+            (R + Q) * (BD + (I - 1.0) * D + Q * (Q - 1.0) * D * W + Q * (Q - 1.0) * W + O * W))
+        t2 = -(BD * ((R - 1.0) * D + Q) / (
+            (BD + Q * (Q - 1.0) * W + Q * (R - 1.0) * D * W) * (R + Q) * (R - 1.0 + Q)))
+        t3 = I * (I - 1.0) * D * (I + O) / ((I * (I - 1.0) * D + O * (O - 1.0) * W + O * I * W) * (R + O))
+        return (I * t1 + (R - I) * t2 + t3) / v
+
+
+@F.pandas_udf(T.DoubleType())
+def _insertion_gain_udf(r: pd.Series, a: pd.Series, b: pd.Series, d_in: pd.Series, d_out: pd.Series,
+                        w: pd.Series, v: pd.Series) -> pd.Series:
+    out = insertion_gain_values(*(x.to_numpy(dtype="float64", na_value=np.nan) for x in (r, a, b, d_in, d_out, w, v)))
+    return pd.Series(out)
 
 
 def with_insertion_gain(df: DataFrame, r, a, b, d_in, d_out, w, v, out: str = "gain") -> DataFrame:
@@ -57,32 +76,12 @@ def with_insertion_gain(df: DataFrame, r, a, b, d_in, d_out, w, v, out: str = "g
     community (r, a, b) and d_out edges elsewhere joins it; w is the global clustering value
     and v the vertex count.
 
-    The formula is evaluated in stages (density, q, the three thetas), each stage a column
-    referenced by the next, so every intermediate is computed once per row and the generated
-    code stays small.
+    The formula has about sixty operations with eight divisions, each of which may meet a zero
+    divisor. As one Arrow-batched vectorised function it stays a few numpy passes per batch,
+    where the same formula as nested column expressions made plans and generated code large
+    enough to dominate every refinement round.
     """
-    one, two = F.lit(1.0), F.lit(2.0)
-    p = f"_{out}_"
-    df = df.withColumns({
-        p + "r": _d(r), p + "a": _d(a), p + "b": _d(b), p + "i": _d(d_in), p + "o": _d(d_out),
-        p + "w": _d(w), p + "v": _d(v),
-    })
-    R, I, O, W = (F.col(p + x) for x in ("r", "i", "o", "w"))
-    df = _staged_div(df, p + "d", two * F.col(p + "a"), F.pow(R, two), p + "x")
-    df = _staged_div(df, p + "q", F.col(p + "b") - I, R, p + "x")
-    D, Q = F.col(p + "d"), F.col(p + "q")
-    df = df.withColumn(p + "dcube", (R - one) * (R - two) * F.pow(D, F.lit(3.0)))
-    BD = F.col(p + "dcube")
-    df = _staged_div(df, p + "t1", ((R - one) * D + one + Q) * (I - one) * D,
-                     (R + Q) * (BD + (I - one) * D + Q * (Q - one) * D * W + Q * (Q - one) * W + O * W), p + "x")
-    df = _staged_div(df, p + "t2", BD * ((R - one) * D + Q),
-                     (BD + Q * (Q - one) * W + Q * (R - one) * D * W) * (R + Q) * (R - one + Q), p + "x")
-    df = df.withColumn(p + "t2", -F.col(p + "t2"))
-    df = _staged_div(df, p + "t3", I * (I - one) * D * (I + O),
-                     (I * (I - one) * D + O * (O - one) * W + O * I * W) * (R + O), p + "x")
-    T1, T2, T3 = F.col(p + "t1"), F.col(p + "t2"), F.col(p + "t3")
-    df = _staged_div(df, out, I * T1 + (R - I) * T2 + T3, F.col(p + "v"), p + "x")
-    return df.drop(*[p + x for x in ("r", "a", "b", "i", "o", "w", "v", "d", "q", "dcube", "t1", "t2", "t3")])
+    return df.withColumn(out, _insertion_gain_udf(*(_d(x) for x in (r, a, b, d_in, d_out, w, v))))
 
 
 def with_removal_gain(df: DataFrame, r, a, b, d_in, d_out, w, v, out: str = "wcc_r") -> DataFrame:

@@ -12,6 +12,7 @@ and every round's labels are cut from their lineage with a reliable checkpoint.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from tgraph.functions import wcc as wf
 from tgraph.operators import skew
 from tgraph.operators.static_graph import PreparedGraph
+from tgraph.session import materialize
+
+log = logging.getLogger(__name__)
 
 REMOVE_MARGIN = 0.00001
 MAX_PEEL_ROUNDS = 1000
@@ -41,7 +45,7 @@ def _attach(df: DataFrame, key: str, table: DataFrame, table_key: str, g: Prepar
 
 
 def _ckpt(df: DataFrame, checkpoint: bool = True) -> DataFrame:
-    return df.checkpoint(eager=True) if checkpoint else df.cache()
+    return materialize(df, "wcc") if checkpoint else df.cache()
 
 
 # ------------------------------------------------------------------ seeding
@@ -100,6 +104,7 @@ def initial_partition(g: PreparedGraph, oriented: DataFrame | None = None, fixed
         if undecided.isEmpty():
             break
         rounds += 1
+        log.info("seeding round %d", rounds)
         if rounds > max_rounds:
             raise RuntimeError(f"initial partition did not settle within {max_rounds} rounds")
         blocked = live.select(F.col("lo").alias("vertex")).distinct()
@@ -190,14 +195,14 @@ class PartitionState:
             df.unpersist()
 
 
-def partition_state(g: PreparedGraph, labels: DataFrame) -> PartitionState:
-    from pyspark import StorageLevel
-
-    lvl = StorageLevel.MEMORY_AND_DISK
-    ledges = labelled_edges(g, labels).persist(lvl)
-    stats = community_stats(labels, ledges).persist(lvl)
-    vcd = vertex_community_degrees(labels, ledges).persist(lvl)
-    chubs = _community_hubs(stats).persist(lvl)
+def partition_state(g: PreparedGraph, labels: DataFrame, checkpoint: bool = True) -> PartitionState:
+    """Derive and materialise one round's products. Reliable checkpoints (not ``persist``) give
+    each round short plans: the next round's plans start from the written files instead of the
+    whole lineage, and a lost executor costs a re-read, not a recomputation of every round."""
+    ledges = _ckpt(labelled_edges(g, labels), checkpoint)
+    stats = _ckpt(community_stats(labels, ledges), checkpoint)
+    vcd = _ckpt(vertex_community_degrees(labels, ledges), checkpoint)
+    chubs = _ckpt(_community_hubs(stats), checkpoint)
     return PartitionState(labels, ledges, stats, vcd, chubs)
 
 
@@ -275,9 +280,7 @@ def best_movement(g: PreparedGraph, labels: DataFrame, st: PartitionState | None
     win; ties go to the smaller community id.
     """
     st = st if st is not None else partition_state(g, labels)
-    from pyspark import StorageLevel
-
-    terms = removal_gains(g, vertex_terms(g, st)).persist(StorageLevel.MEMORY_AND_DISK)
+    terms = _ckpt(removal_gains(g, vertex_terms(g, st)))
     ins = insertion_gains(g, st)
     wr = terms.select(F.col("vertex").alias("_rv"), "wcc_r")
     ins = skew.lookup(ins, "vertex", wr, "_rv", hub_ids=g.hub_ids)
@@ -330,6 +333,7 @@ def refine(g: PreparedGraph, labels: DataFrame, max_retries: int = 5, threshold:
         rounds.append({"round": n, "removed": counts.get("REMOVE", 0), "transferred": counts.get("TRANSFER", 0),
                        "stayed": counts.get("STAY", 0), "wcc": new_wcc, "accepted": accepted,
                        "retries_left": retries})
+        log.info("refinement round %d: %s", n, rounds[-1])
         if not accepted:
             cand.release()
             break

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tgraph.functions import wcc as wf
 from tgraph.operators import skew
 from tgraph.operators import triangles as tri
+from tgraph.session import materialize
 from tgraph.sources.static import graph_vertices
 
 
@@ -101,10 +102,10 @@ def global_clustering_row(vdata: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def prepare_graph(edges: DataFrame, checkpoint: bool = True, **opts) -> PreparedGraph:
-    """Enumerate triangles once and derive G', t, vt, cc; materialise them with reliable
-    checkpoints so iterative steps start from short lineages."""
+    """Enumerate triangles once and derive G', t, vt, cc; materialise them as Parquet in the
+    checkpoint folder so iterative steps start from short lineages."""
     def keep(df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if checkpoint else df.cache()
+        return materialize(df, "graph") if checkpoint else df.cache()
 
     edges = keep(edges)
     triangles = keep(triangles_of(edges, **opts))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,3 +59,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name below the checkpoint root for job outputs and state."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and return a scan of it.
+
+    Iterative jobs call this once per round. Unlike ``Dataset.checkpoint``, whose result keeps
+    the size and constraint estimates of the plan it came from (so estimates compound from
+    round to round until planning alone takes minutes), a file scan starts every round from
+    the true file size and a one-node lineage. The files sit in the shared checkpoint folder,
+    so a lost executor costs a re-read, never a recomputation of earlier rounds.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
