@@ -15,6 +15,7 @@ from tgraph.llm.language_id import fit_languages, identify_languages
 from tgraph.llm.near_duplicates import near_duplicate_groups
 from tgraph.llm.packing import pack_documents
 from tgraph.llm.quality import classify_quality, trusted_documents
+from tgraph.llm.tables import small_side
 from tgraph.session import materialize
 
 
@@ -27,13 +28,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are far less predictable than trusted text of their language."""
     verdicts = classify_quality(docs, trusted_documents(spark, folder))
-    return docs.join(verdicts.where("rejected").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small_side(materialize(verdicts.where("rejected").select("doc_id"), "rejected")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id."""
     groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(small_side(materialize(groups.where("doc_id <> component_id").select("doc_id"), "copies")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Byte-pair encoding and decoding with a public vocabulary file, on whole texts.
 
-A word is encoded over a contiguous array of part boundaries and, beside it, the merge rank of
-every adjacent pair of parts. The smallest rank is found by a scan, its boundary is deleted and
-the two neighbouring ranks are looked up again. Words are short, so the scan over a few numbers
-beats any priority queue; only words longer than ``SHORT_WORD`` symbols use a heap.
-
-No token spans white space, so a text is cut there and each distinct chunk is encoded once per
-Python worker. The chunk cache is emptied when full, which bounds memory and changes no result.
+A word is encoded over a contiguous row of its parts and, beside it, the merge rank of every
+adjacent pair. The smallest rank is found by a scan, the boundary there is deleted and the two
+neighbouring ranks are looked up again, until no pair can be merged. Words are short, so this beats
+any priority queue, and thousands of words take each step together as rows of one array. Only words
+longer than ``SHORT_WORD`` symbols use a heap.
+
+Each distinct word is encoded once until ``CACHED_WORDS`` are known; then they are forgotten, which
+bounds memory and changes no result.
 """
 
 from __future__ import annotations
 
+import bisect
 import functools
 import hashlib
 import heapq
@@ -18,8 +20,9 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +31,12 @@ from tokenizers import Tokenizer
 from tgraph.llm.tables import id_and_text, table
 
 VOCABULARY = "word_bpe_49k.json"
-SHORT_WORD = 128
-CACHED_CHUNKS = 800_000
-#: Characters that str.split() takes for white space and the vocabulary's patterns do not.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-#: Below this character texts are in normal form C and Python's letter classes are the vocabulary's.
-LATIN_END = "\u0250"
+SHORT_WORD = 64
+CACHED_WORDS = 400_000
+#: Words that are encoded together.
+ROWS = 4096
+#: Texts of these characters are in normal form C, and Python's letter classes are the vocabulary's.
+NOT_LATIN = re.compile(r"[^\t\n\r -~\xa0-\xac\xae-\u024f]")
 LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|[^\w\s]+(?:_+[^\w\s]*)*|_+(?:[^\w\s]+_*)*")
 
 
@@ -65,43 +67,73 @@ class BytePairCodec:
         self.end: str = model["end_of_word_suffix"]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
-        self.symbols = byte_symbols()
+        self.symbols = byte_symbols() | {ord("\n"): "\n"}  # which separates words while they are translated
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.texts = {i: t for t, i in {**self.ids, **self.special}.items()}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         rules = Tokenizer.from_file(path)
         self.normalize, self.split_words = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.chunks: dict[str, bytes] = {}
-        self.encoded_words: dict[str, list[int]] = {}
-
-    def words(self, chunk: str) -> list[str]:
-        """The words of a chunk without white space, a printable character for each byte. Other
+        self.pairs, self.pair_ranks, self.merged = self._pair_table()
+        self.inner, self.last = (np.array([self.ids.get(chr(c) + end, -1) for c in range(0x200)]) for end in ("", self.end))
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of all words seen so far."""
+        self.encoded: dict[str, bytes] = {}
+
+    def _pair_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of ids that can be merged, ascending, with their ranks; and the merged id by rank."""
+        pairs = np.array([self.ids[a] << 16 | self.ids[b] for a, b in self.ranks] + [1 << 40])
+        order = np.argsort(pairs)
+        return pairs[order], order, np.array([self.ids[a + b] for a, b in self.ranks])
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text without special tokens, a printable character for each byte. Other
         scripts than Latin are classed by the tokenizers library, as its Unicode tables count."""
-        if chunk.isprintable() and max(chunk) < LATIN_END:
-            found = LATIN_WORDS.findall(chunk.lower())
-            return found if chunk.isascii() else [w.encode().decode("latin-1").translate(self.symbols) for w in found]
-        return [w for w, _ in self.split_words(self.normalize(chunk))]
-
-    def encode_word(self, word: str) -> list[int]:
-        if len(word) > SHORT_WORD:
-            return self._encode_long(word)
-        text, never, rank_of = word + self.end, len(self.ranks), self.ranks.get
-        bounds = [*range(len(word)), len(text)]
-        ranks = [rank_of(pair, never) for pair in zip(word, word[1:-1])]
-        if len(word) > 1:
-            ranks.append(rank_of((word[-2], word[-1] + self.end), never))
-        while ranks and (least := min(ranks)) < never:
-            i = ranks.index(least)
-            del bounds[i + 1], ranks[i]
-            start, stop = bounds[i], bounds[i + 1]
-            merged = text[start:stop]
-            if i < len(ranks):
-                ranks[i] = rank_of((merged, text[stop:bounds[i + 2]]), never)
-            if i:
-                ranks[i - 1] = rank_of((text[bounds[i - 1]:start], merged), never)
-        return [self.ids[text[a:b]] for a, b in zip(bounds, bounds[1:])]
-
-    def _encode_long(self, word: str) -> list[int]:
+        if NOT_LATIN.search(text):
+            return [w for w, _ in self.split_words(self.normalize(text))]
+        found = LATIN_WORDS.findall(text.lower())
+        if text.isascii() or not found:
+            return found
+        return "\n".join(found).encode().decode("latin-1").translate(self.symbols).split("\n")
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of ids; the number of merges where there is none."""
+        pair = left << 16 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], len(self.merged))
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, of 1 to ``SHORT_WORD`` symbols, as unsigned 32-bit numbers."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        columns = np.arange(sizes.max() + 1)
+        inside = columns < sizes[:, None]
+        parts = np.full(inside.shape, -1)
+        symbols = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
+        parts[inside] = self.inner[symbols]
+        row, never = np.arange(len(words)), len(self.merged)
+        parts[row, sizes - 1] = self.last[symbols[np.cumsum(sizes) - 1]]
+        ranks = np.full(inside.shape, never)
+        ranks[:, :-1][inside[:, 1:]] = self._rank(parts[:, :-1][inside[:, 1:]], parts[:, 1:][inside[:, 1:]])
+        while True:
+            at = ranks[row].argmin(axis=1)
+            open_ = ranks[row, at] < never
+            row, at = row[open_], at[open_]
+            if not len(row):
+                break
+            new = self.merged[ranks[row, at]]
+            after = np.minimum(columns + (columns > at[:, None]), columns[-1])
+            parts[row] = np.take_along_axis(parts[row], after, axis=1)
+            ranks[row] = np.take_along_axis(ranks[row], np.minimum(columns + (columns >= at[:, None]), columns[-1]), axis=1)
+            parts[row, at] = new
+            right, left = parts[row, at + 1], parts[row, at - 1]
+            ranks[row, at] = np.where(right < 0, never, self._rank(new, right))
+            ranks[row[at > 0], at[at > 0] - 1] = self._rank(left, new)[at > 0]
+        used = parts >= 0
+        data, ends = parts[used].astype("<u4").tobytes(), (4 * np.cumsum(used.sum(axis=1))).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _encode_long(self, word: str) -> bytes:
         """The same merges in the same order, the next one taken from a heap."""
         text = word + self.end
         bounds = [*range(len(word)), len(text)]
@@ -125,33 +157,29 @@ class BytePairCodec:
             offer(a)
             if a in before:
                 offer(before[a])
-        return [self.ids[text[a:after[a]]] for a in bounds[:-1] if a in after]
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        known = self.encoded_words
-        for word in self.words(chunk):
-            found = known.get(word)
-            if found is None:
-                found = known[word] = self.encode_word(word)
-            ids += found
-        return array("I", ids).tobytes()
+        return array("I", [self.ids[text[a:after[a]]] for a in bounds[:-1] if a in after]).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.encoded) > CACHED_WORDS:
+            self.forget()
+        new = sorted(words.difference(self.encoded), key=len)
+        short = bisect.bisect_right(new, SHORT_WORD, key=len)
+        for some in (new[i:min(i + ROWS, short)] for i in range(0, short, ROWS)):
+            self.encoded.update(zip(some, self.encode_words(some)))
+        self.encoded.update((w, self._encode_long(w)) for w in new[short:])
+
+    def encode_all(self, texts: Sequence[str]) -> Iterator[array]:
+        """The ids of each text. The new words of a few hundred texts are encoded together."""
+        for at in range(0, len(texts), 400):
+            split = [[part if part in self.special else self.words(part)
+                      for part in (self.split_special.split(t) if "<|" in t else [t])] for t in texts[at:at + 400]]
+            self._learn({w for parts in split for part in parts if isinstance(part, list) for w in part})
+            for parts in split:
+                yield array("I", b"".join(b"".join(map(self.encoded.__getitem__, p)) if isinstance(p, list)
+                                          else array("I", [self.special[p]]).tobytes() for p in parts))
 
     def encode(self, text: str) -> array:
-        out = array("I")
-        for part in self.split_special.split(text) if "<|" in text else [text]:
-            if part in self.special:
-                out.append(self.special[part])
-                continue
-            chunks = [c for c in WHITE_SPACE.split(part) if c] if any(c in part for c in SEPARATORS) else part.split()
-            known = self.chunks
-            if len(known) > CACHED_CHUNKS:
-                known.clear()
-                self.encoded_words.clear()
-            for new in {*chunks}.difference(known):
-                known[new] = self._encode_chunk(new)
-            out.frombytes(b"".join(map(known.__getitem__, chunks)))
-        return out
+        return next(self.encode_all([text]))
 
     def decode(self, ids: array) -> str:
         return " ".join(map(self.texts.__getitem__, ids))
@@ -181,10 +209,11 @@ def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared_codec(name)
         for batch in batches:
-            ids = [codec.encode(t) for t in batch["text"].to_pylist()]
+            ids = list(codec.encode_all(batch["text"].to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.string())],
                 ["doc_id", "ids", "decoded"])
+        codec.forget()
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
@@ -200,14 +229,14 @@ def encoding_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
             counts, ids_sha, text_sha = [], [], []
-            for text in batch["text"]:
-                ids = codec.encode(text.as_py())
+            for ids in codec.encode_all(batch["text"].to_pylist()):
                 counts.append(len(ids))
                 ids_sha.append(digest(" ".join(map(digits.__getitem__, ids))))
                 text_sha.append(digest(codec.decode(ids)))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        codec.forget()
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 

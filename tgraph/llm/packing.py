@@ -44,8 +44,7 @@ def token_pieces(docs: DataFrame, size: int = SEQUENCE_TOKENS, end_id: int = END
         codec = shared_codec(name)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = codec.encode(text.as_py())
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), codec.encode_all(batch["text"].to_pylist())):
                 ids.append(end_id)
                 data = memoryview(np.asarray(ids, dtype="<u4")).cast("B")
                 for start in range(0, len(ids), size):
@@ -53,6 +52,7 @@ def token_pieces(docs: DataFrame, size: int = SEQUENCE_TOKENS, end_id: int = END
                     rows.append((doc_id, start, stop - start, zlib.crc32(data[4 * start:4 * stop]), len(ids)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+        codec.forget()
 
     return id_and_text(docs).mapInArrow(run, schema)
 

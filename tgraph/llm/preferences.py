@@ -4,9 +4,10 @@ A chosen and a rejected conversation usually begin alike. Their longest common p
 rendered once, as the prompt, and what follows as two completions. Each record carries the spans
 of its text to learn from: the assistant's words and end marks in completions, nothing in prompts.
 
-A turn is rendered as its role in ``<|...|>``, its text and ``<|end|>``. Conversations are compared turn by turn with joins and aggregates, never gathered whole: texts are
-joined in chunks of ``CHUNK_TURNS`` turns. Nearly every conversation is a single chunk, and one of
-a million turns is many short records instead of one that no executor can hold.
+A turn is rendered as its role in ``<|...|>``, its text and ``<|end|>``. Conversations are compared turn
+by turn with joins and aggregates, never gathered whole: texts are joined in chunks of
+``CHUNK_TURNS`` turns. Nearly every conversation is a single chunk, and one of a million turns is
+many short records instead of one that no executor can hold.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ def format_preferences(turns: DataFrame, chunk_turns: int = CHUNK_TURNS) -> Data
 
     ``turns`` has one row for each turn of the two conversations of a pair; ``chosen`` tells them
     apart. ``part`` is ``prompt``, ``chosen`` or ``rejected``; ``chunk`` orders the records of a part and is
-    the turn number divided by ``chunk_turns``; ``learn`` lists the spans (``start``, ``length``, in characters of ``text``) with a loss.
+    the turn number divided by ``chunk_turns``; ``learn`` lists the spans (``start``, ``length``, in
+    characters of ``text``) that take part in the loss.
 
     Rows with a null ``pair_id``, ``chosen`` or ``turn`` belong to no place and are left out; a null role
     or text counts as empty. Repeated rows count once. Several different rows of one turn number

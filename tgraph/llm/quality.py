@@ -21,14 +21,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tgraph.llm.tables import id_and_text, table
+from tgraph.llm.tables import id_and_text, small_side, table
 from tgraph.session import materialize
 
 ORDER = 5
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
+#: A task sums n-grams of a language until it holds so many.
+HELD_GRAMS = 2_000_000
 #: One trusted document in so many is kept from training, to measure what perplexity is usual.
 HELD_OUT = 5
 UPPER_QUANTILE = 0.95
@@ -46,63 +48,83 @@ def byte_grams(text: str | None) -> np.ndarray:
     return grams
 
 
+def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams, ascending, and their summed counts."""
+    grams, counts = (np.concatenate(c) for c in zip(*parts))
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+    return grams[first], np.add.reduceat(counts[order], first)
+
+
 def gram_counts(texts: DataFrame) -> DataFrame:
-    """``lang, gram, n``: how often each n-gram occurs in ``text`` by ``lang``. Each task adds up
-    the n-grams of a batch before they are shuffled."""
+    """``lang, gram, n``: every n-gram of ``text`` by ``lang``, and how often it occurs in rows whose
+    ``training`` is true. A task adds up what it has read before anything is shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        sizes: dict[str, int] = {}
+
+        def emit(lang: str) -> pa.RecordBatch:
+            grams, counts = add_up(sums.pop(lang))
+            return pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
+
         for batch in batches:
-            by_lang: dict[str, list[np.ndarray]] = {}
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                by_lang.setdefault(lang, []).append(byte_grams(text.as_py()))
-            for lang, found in by_lang.items():
-                grams, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
-
-    return (texts.select("lang", "text").mapInArrow(run, "lang string, gram long, n long")
+            for lang, training, text in zip(batch["lang"].to_pylist(), batch["training"].to_pylist(), batch["text"]):
+                grams, counts = np.unique(byte_grams(text.as_py()), return_counts=True)
+                if not len(grams):
+                    continue
+                sums.setdefault(lang, []).append((grams, counts * training))
+                sizes[lang] = sizes.get(lang, 0) + len(grams)
+                if sizes[lang] > HELD_GRAMS:
+                    sums[lang] = [add_up(sums[lang])]
+                    sizes[lang] = len(sums[lang][0][0])
+                    if 2 * sizes[lang] > HELD_GRAMS:
+                        sizes[lang] = 0
+                        yield emit(lang)
+        for lang in list(sums):
+            yield emit(lang)
+
+    return (texts.select("lang", "text", "training").mapInArrow(run, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
 def with_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """Adds ``p``, the model's probability of the last byte of ``gram`` after the bytes before it.
+    """``lang, gram, p``: the model's probability of the last byte of ``gram`` after those before it.
 
     ``counts`` has ``lang, gram, n`` with ``n`` zero for n-grams that are only asked for. Below the
     highest order an n-gram counts as often as different bytes precede it. A language without any
     counts gives every byte the same probability.
     """
-    if order == 0:
-        return counts.withColumn("p", F.lit(1 / 256))
     n = lambda k: F.count_if(F.col("n") == k).cast("double")
     share = lambda a, b: F.when(b > 0, a / b).otherwise(0.0)
-    per_lang = counts.groupBy("lang").agg(*(n(k).alias(f"n{k}") for k in (1, 2, 3, 4)))
     y = share(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
-    discounts = per_lang.select("lang", *(
+    discounts = counts.groupBy("lang").agg(*(n(k).alias(f"n{k}") for k in (1, 2, 3, 4))).select("lang", *(
         F.greatest(F.lit(0.05), F.least(F.lit(k - 0.05), k - (k + 1) * y * share(F.col(f"n{k + 1}"), F.col(f"n{k}")))).alias(f"d{k}")
         for k in (1, 2, 3)))
-    context = F.shiftright("gram", 8).alias("context")
-    contexts = counts.groupBy("lang", context).agg(
-        F.sum("n").alias("total"), n(1).alias("c1"), n(2).alias("c2"), F.count_if(F.col("n") > 2).alias("c3")).join(discounts, "lang").select(
-        "lang", "context", "total", "d1", "d2", "d3",
-        F.when(F.col("total") > 0, (F.col("c1") * F.col("d1") + F.col("c2") * F.col("d2") + F.col("c3") * F.col("d3")) / F.col("total"))
-        .otherwise(1.0).alias("left_over"))
-    shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)).alias("shorter")
-    lower = with_probabilities(counts.groupBy("lang", shorter).agg(F.count_if(F.col("n") > 0).alias("n")).withColumnRenamed("shorter", "gram"), order - 1)
     discount = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    return (counts.withColumn("context", F.shiftright("gram", 8)).withColumn("shorter", shorter)
-            .join(contexts, ["lang", "context"])
-            .join(lower.select("lang", F.col("gram").alias("shorter"), F.col("p").alias("lower_p")), ["lang", "shorter"])
-            .select("lang", "gram", "n", (F.when(F.col("total") > 0, (F.col("n") - discount) / F.col("total")).otherwise(0.0)
-                                          + F.col("left_over") * F.col("lower_p")).alias("p")))
-
-
-def surprise(docs: DataFrame, training: DataFrame) -> DataFrame:
+    same_context = Window.partitionBy("lang", F.shiftright("gram", 8))  # at most 256 rows each
+    total, cut = (F.sum(c).over(same_context) for c in (F.col("n"), discount))
+    own = counts.join(discounts, "lang").select(
+        "lang", "gram", F.when(total > 0, (F.col("n") - discount) / total).otherwise(0.0).alias("p"),
+        F.when(total > 0, cut / total).otherwise(1.0).alias("left_over"))
+    if order == 1:
+        return own.select("lang", "gram", (F.col("p") + F.col("left_over") / 256).alias("p"))
+    shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
+    below = materialize(counts.groupBy("lang", shorter.alias("shorter")).agg(F.count_if(F.col("n") > 0).alias("n"))
+                        .withColumnRenamed("shorter", "gram"), "gram-counts")
+    lower = with_probabilities(below, order - 1).select("lang", F.col("gram").alias("shorter"), F.col("p").alias("lower_p"))
+    return own.withColumn("shorter", shorter).join(lower, ["lang", "shorter"]).select(
+        "lang", "gram", (F.col("p") + F.col("left_over") * F.col("lower_p")).alias("p"))
+
+
+def surprise(docs: DataFrame) -> DataFrame:
     """``doc_id, lang, n_bytes, surprise`` of every document: the mean negative log-probability of
     its bytes under the model of its language, 0 for an empty text.
 
-    Both inputs have ``lang`` and ``text`` without nulls, ``docs`` also ``doc_id``.
+    ``docs`` has ``doc_id, lang, text, training`` without nulls; the model learns where ``training`` is true.
     """
-    wanted = gram_counts(docs).select("lang", "gram", F.lit(0).cast("long").alias("n"))
-    counts = materialize(gram_counts(training).union(wanted).groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram-counts")
+    counts = materialize(gram_counts(docs), "gram-counts")
     model = materialize(with_probabilities(counts).select("lang", "gram", F.log("p").alias("log_p")), "gram-model")
 
     sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()
@@ -111,7 +133,9 @@ def surprise(docs: DataFrame, training: DataFrame) -> DataFrame:
     dealt = docs.select("doc_id", "lang", "text", block.cast("int").alias("block")).groupBy("lang", "block")
 
     def ask(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
-        grams = np.unique(np.concatenate([np.unique(byte_grams(t.as_py())) for t in batch["text"]]))
+        grams = np.empty(0, np.int64)
+        for at in range(0, batch.num_rows, 500):
+            grams = np.unique(np.concatenate([grams, *(np.unique(byte_grams(t.as_py())) for t in batch["text"].slice(at, 500))]))
         lang, number = (k.as_py() for k in key)
         return pa.table({"lang": pa.array([lang] * len(grams), pa.string()), "block": pa.array([number] * len(grams), pa.int32()), "gram": grams})
 
@@ -139,9 +163,10 @@ def classify_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     documents stay. Null and empty texts have perplexity 1 and stay. Repeated rows are judged each.
     """
     texts = id_and_text(docs, F.coalesce("lang", F.lit("")).alias("lang"))
-    known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    scored = materialize(surprise(texts, texts.join(known.where(~held_out), "doc_id", "left_semi")), "surprise")
+    known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    training = small_side(known.where(~held_out).withColumn("trained", F.lit(True)))
+    scored = materialize(surprise(texts.join(training, "doc_id", "left").withColumn("training", F.coalesce("trained", F.lit(False)))), "surprise")
 
     usual = (scored.join(known.where(held_out), "doc_id", "left_semi").where("n_bytes > 0").groupBy("lang")
              .agg(F.percentile_approx("surprise", F.array(F.lit(0.5), F.lit(UPPER_QUANTILE))).alias("q"))

@@ -14,3 +14,9 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """Only ``doc_id``, ``text`` (null as empty) and the named columns, so that further columns
     of the input never reach Python and cannot clash with an operator's own."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *more)
+
+
+def small_side(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Rows of an id and at most a flag, marked for broadcast if there are no more than ``most`` of
+    them (some 30 MB). A join with more is left to Spark, with the same result."""
+    return F.broadcast(ids) if ids.limit(most + 1).count() <= most else ids

@@ -31,7 +31,7 @@ WORD_START = "▁"
 #: Score of one byte of a character that no piece covers, below that of any piece.
 BYTE_SCORE = -20.0
 #: The trie and the word counts are begun anew beyond so many nodes; this changes no count.
-MOST_NODES = 1_500_000
+MOST_NODES = 1_000_000
 
 
 class UnigramTrie:
