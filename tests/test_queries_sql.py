@@ -17,6 +17,9 @@ CASES = [
     (tq.threshold_window_triangle_count, tq.THRESHOLD_WINDOW_TRIANGLE_COUNT_SQL),
     (tq.canonical_interval_edges, tq.CANONICAL_INTERVAL_EDGES_SQL),
     (tq.window_edge_counts, tq.WINDOW_EDGE_COUNTS_SQL),
+    (tq.interval_edge_quality_report, tq.INTERVAL_EDGE_QUALITY_REPORT_SQL),
+    (tq.triangle_variant_comparison, tq.TRIANGLE_VARIANT_COMPARISON_SQL),
+    (cq.removal_gain, cq.REMOVAL_GAIN_SQL),
     (sq.vertex_clustering, sq.VERTEX_CLUSTERING_SQL),
     (sq.edge_support, sq.EDGE_SUPPORT_SQL),
     (cq.insertion_gain, cq.INSERTION_GAIN_SQL),

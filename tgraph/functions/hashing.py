@@ -17,8 +17,3 @@ def uniform_int(lo: int, hi: int, seed: int, stream: int, *content: Column) -> C
     span = hi - lo + 1
     h = F.xxhash64(F.lit(int(seed)), F.lit(int(stream)), *content)
     return F.lit(lo) + F.pmod(h, F.lit(span))
-
-
-def salt(n: int, *content: Column) -> Column:
-    """A deterministic bucket number in [0, n) used to spread one hot key over n tasks."""
-    return F.pmod(F.xxhash64(*content), F.lit(int(n))).cast("int")

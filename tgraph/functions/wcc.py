@@ -81,7 +81,9 @@ def with_insertion_gain(df: DataFrame, r, a, b, d_in, d_out, w, v, out: str = "g
     where the same formula as nested column expressions made plans and generated code large
     enough to dominate every refinement round.
     """
-    return df.withColumn(out, _insertion_gain_udf(*(_d(x) for x in (r, a, b, d_in, d_out, w, v))))
+    gain = _insertion_gain_udf(*(_d(x) for x in (r, a, b, d_in, d_out, w, v)))
+    # a NaN comes back from pandas as NULL
+    return df.withColumn(out, F.coalesce(gain, F.lit(float("nan"))))
 
 
 def with_removal_gain(df: DataFrame, r, a, b, d_in, d_out, w, v, out: str = "wcc_r") -> DataFrame:
@@ -102,13 +104,3 @@ def local_wcc(t, vt, t_in, vt_in, r) -> Column:
     """WCC of a vertex in its community: t_in vt / (t (r - 1 + vt - vt_in)); 0 when t = 0."""
     t, vt, t_in, vt_in, r = (_d(x) for x in (t, vt, t_in, vt_in, r))
     return F.when(t == 0, F.lit(0.0)).otherwise(ieee_div(t_in * vt, t * (r - 1 + vt - vt_in)))
-
-
-def community_after_removal(r, a, b, d_in, d_out):
-    """Stats (r, a, b) of a community after one member with d_in/d_out edges leaves."""
-    return col(r) - 1, col(a) - col(d_in), col(b) + col(d_in) - col(d_out)
-
-
-def community_after_insertion(r, a, b, d_in, d_out):
-    """Stats (r, a, b) of a community after a vertex with d_in/d_out edges joins."""
-    return col(r) + 1, col(a) + col(d_in), col(b) - col(d_in) + col(d_out)

@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from tgraph.functions import wcc as wf
 from tgraph.operators import skew
 from tgraph.operators.static_graph import PreparedGraph
-from tgraph.session import materialize
+from tgraph.session import discard, materialize
 
 log = logging.getLogger(__name__)
 
 REMOVE_MARGIN = 0.00001
-MAX_PEEL_ROUNDS = 1000
 
 
 def _rank_struct(prefix: str = ""):
@@ -67,13 +66,14 @@ def rank_oriented_edges(g: PreparedGraph) -> DataFrame:
 
 
 def initial_partition(g: PreparedGraph, oriented: DataFrame | None = None, fixed: DataFrame | None = None,
-                      checkpoint: bool = True, max_rounds: int = MAX_PEEL_ROUNDS) -> DataFrame:
+                      checkpoint: bool = True) -> DataFrame:
     """Labels c(v) solving: c(v) = v when no higher-ranked neighbour u has c(u) = u, else the
     highest-ranked such u. Unique; computed by peeling.
 
     Each round, undecided vertices with no undecided higher-ranked neighbour become centres
     and their undecided lower neighbours become members; the edge set shrinks to edges among
-    undecided vertices. Members finally take their best centre neighbour.
+    undecided vertices. Members finally take their best centre neighbour. Every round settles at
+    least the highest-ranked undecided vertex, so the rounds end by themselves.
 
     ``fixed`` (vertex, c_id), optional: vertices whose labels are given and stay; a fixed
     vertex counts as a centre when c_id = vertex. Only the other vertices are decided.
@@ -88,12 +88,11 @@ def initial_partition(g: PreparedGraph, oriented: DataFrame | None = None, fixed
         # undecided vertices below a fixed centre are members from the start
         first_members = _attach(d, "hi", fixed_centres.withColumnRenamed("vertex", "_c"), "_c", g, "left_semi")
         first_members = first_members.select(F.col("lo").alias("vertex")).distinct().join(undecided, "vertex", "left_semi")
-        centres = fixed_centres
         members = first_members
         undecided = undecided.join(first_members, "vertex", "left_anti")
     else:
-        centres = g.vdata.limit(0).select("vertex")
-        members = centres
+        fixed_centres = members = g.vdata.limit(0).select("vertex")
+    centres = g.vdata.limit(0).select("vertex")
     undecided = _ckpt(undecided if fixed is not None else verts, checkpoint)
     live = d
     rounds = 0
@@ -105,8 +104,6 @@ def initial_partition(g: PreparedGraph, oriented: DataFrame | None = None, fixed
             break
         rounds += 1
         log.info("seeding round %d", rounds)
-        if rounds > max_rounds:
-            raise RuntimeError(f"initial partition did not settle within {max_rounds} rounds")
         blocked = live.select(F.col("lo").alias("vertex")).distinct()
         new_c = _ckpt(undecided.join(blocked, "vertex", "left_anti"), checkpoint)
         new_m = _attach(live, "hi", new_c.withColumnRenamed("vertex", "_c"), "_c", g, "left_semi")
@@ -115,7 +112,7 @@ def initial_partition(g: PreparedGraph, oriented: DataFrame | None = None, fixed
         members = members.unionByName(new_m)
         undecided = _ckpt(undecided.join(new_c, "vertex", "left_anti").join(new_m, "vertex", "left_anti"), checkpoint)
     centres = _ckpt(centres, checkpoint)
-    cset = centres.withColumnRenamed("vertex", "_c")
+    cset = centres.unionByName(fixed_centres).withColumnRenamed("vertex", "_c")
     # members join their highest-ranked centre neighbour (always ranked above them)
     cand = _attach(d, "hi", cset, "_c", g, "left_semi")
     cand = cand.join(members, cand["lo"] == members["vertex"], "left_semi")
@@ -191,8 +188,8 @@ class PartitionState:
     community_hubs: DataFrame  # _hub: communities with the most edge rows
 
     def release(self) -> None:
-        for df in (self.ledges, self.stats, self.vcd, self.community_hubs):
-            df.unpersist()
+        """Delete the files of the products; the labels stay."""
+        discard(self.ledges, self.stats, self.vcd, self.community_hubs)
 
 
 def partition_state(g: PreparedGraph, labels: DataFrame, checkpoint: bool = True) -> PartitionState:

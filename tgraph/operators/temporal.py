@@ -22,7 +22,8 @@ from tgraph.sources import temporal as src
 
 REFERENCE_WINDOW = (50001, 60000)
 REFERENCE_THRESHOLD = 40.0
-MAX_WINDOWS = 10000
+#: Windows and edges meet in so many stretches of the time that the windows span.
+STRETCHES = 32
 
 
 # ---------------------------------------------------------------- edge sets
@@ -183,45 +184,38 @@ def list_interval_triangles(df: DataFrame, **opts) -> DataFrame:
 
 # ---------------------------------------------------------------- many windows
 
-def collect_windows(windows: DataFrame) -> list[dict]:
-    """Query windows are parameters, not data: read them once, with a size check."""
-    rows = windows.select("window_id", "lo", "hi", "threshold_pct").limit(MAX_WINDOWS + 1).collect()
-    if len(rows) > MAX_WINDOWS:
-        raise ValueError(f"more than {MAX_WINDOWS} query windows; split the request")
-    return [r.asDict() for r in rows]
-
-
-def _window_array(windows: list[dict]):
-    return F.array(*[
-        F.struct(F.lit(int(w["window_id"])).cast("bigint").alias("window_id"),
-                 F.lit(int(w["lo"])).cast("bigint").alias("lo"),
-                 F.lit(int(w["hi"])).cast("bigint").alias("hi"),
-                 F.lit(None if w["threshold_pct"] is None else float(w["threshold_pct"])).cast("double").alias("p"))
-        for w in windows
-    ])
-
-
-def tag_windows(rows: DataFrame, windows: list[dict]) -> DataFrame:
+def tag_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """One row per (row, window it meets): adds window_id, clip t_start/t_end, coverage flag
-    ``kept`` (passes the window's threshold; null threshold keeps all). Generated in the
-    scan's code-generated stage: no join and no shuffle."""
-    tagged = rows.select("*", F.explode(_window_array(windows)).alias("_w"))
-    lo, hi, p = F.col("_w.lo"), F.col("_w.hi"), F.col("_w.p")
-    tagged = tagged.where(iv.meets("t_start", "t_end", lo, hi))
+    ``kept`` (passes the window's threshold; null threshold keeps all).
+
+    The time that the windows span is cut into equal stretches, and rows are joined with windows
+    on a common stretch: the first one that both touch, so that each pair meets once."""
+    w = windows.where("lo <= hi").select(F.col("window_id").cast("bigint").alias("window_id"), "lo", "hi", F.col("threshold_pct").alias("p"))
+    first, last = w.agg(F.min("lo"), F.max("hi")).collect()[0]
+    first, last = first or 0, last or 0
+    width = (last - first) // STRETCHES + 1
+    stretch = lambda t: F.floor((t - F.lit(first)) / F.lit(width)).cast("int")
+    start = stretch(F.greatest("t_start", F.lit(first)))
+    wide = w.select("*", stretch(F.col("lo")).alias("_w0"), F.explode(F.sequence(stretch(F.col("lo")), stretch(F.col("hi")))).alias("_s"))
+    near = rows.where(iv.meets("t_start", "t_end", first, last)).select(
+        "*", start.alias("_r0"), F.explode(F.sequence(start, stretch(F.least("t_end", F.lit(last))))).alias("_s"))
+    lo, hi, p = F.col("lo"), F.col("hi"), F.col("p")
+    tagged = near.join(wide, "_s").where((F.col("_s") == F.greatest("_r0", "_w0")) & iv.meets("t_start", "t_end", lo, hi))
     cov = iv.coverage_pct("t_start", "t_end", lo, hi)
     return tagged.select(
-        F.col("_w.window_id").alias("window_id"), "a", "b",
+        "window_id", "a", "b",
         iv.clip_start("t_start", lo).alias("t_start"), iv.clip_end("t_end", hi).alias("t_end"),
         F.col("t_start").alias("raw_start"), F.col("t_end").alias("raw_end"),
         (p.isNull() | (cov >= p)).alias("kept"),
     )
 
 
-def _ids(windows: list[dict]):
-    return F.explode(F.array(*[F.lit(int(w["window_id"])).cast("bigint") for w in windows]))
+def _for_each_window(windows: DataFrame, one: DataFrame) -> DataFrame:
+    """``window_id`` of every window beside the single row of ``one``."""
+    return windows.select("window_id", F.lit(1).alias("_one")).join(F.broadcast(one.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
-def triangle_variant_comparison(df: DataFrame, windows: list[dict], **opts) -> DataFrame:
+def triangle_variant_comparison(df: DataFrame, windows: DataFrame, **opts) -> DataFrame:
     """Static, joint, windowed and thresholded counts for every window, in one plan."""
     static_n = count_of(static_triangles(df, **opts), "n")
     joint_n = count_of(joint_triangles(df, **opts), "n")
@@ -231,8 +225,8 @@ def triangle_variant_comparison(df: DataFrame, windows: list[dict], **opts) -> D
     win_n = joint_triangles_of(win, group=("window_id",), **opts).groupBy("window_id").agg(F.count(F.lit(1)).alias("n"))
     thr_n = joint_triangles_of(thr, group=("window_id",), **opts).groupBy("window_id").agg(F.count(F.lit(1)).alias("n"))
     long = (
-        static_n.select(_ids(windows).alias("window_id"), F.lit("static").alias("v"), "n")
-        .unionByName(joint_n.select(_ids(windows).alias("window_id"), F.lit("joint").alias("v"), "n"))
+        _for_each_window(windows, static_n).select("window_id", F.lit("static").alias("v"), "n")
+        .unionByName(_for_each_window(windows, joint_n).select("window_id", F.lit("joint").alias("v"), "n"))
         .unionByName(win_n.select("window_id", F.lit("windowed").alias("v"), "n"))
         .unionByName(thr_n.select("window_id", F.lit("thresholded").alias("v"), "n"))
     )
@@ -242,7 +236,7 @@ def triangle_variant_comparison(df: DataFrame, windows: list[dict], **opts) -> D
     ])
 
 
-def window_edge_counts(df: DataFrame, windows: list[dict]) -> DataFrame:
+def window_edge_counts(df: DataFrame, windows: DataFrame) -> DataFrame:
     """Per window: distinct edges meeting it, those passing its threshold, and distinct
     pairs among the latter."""
     edges = src.canonical_interval_edges(df)
@@ -253,7 +247,7 @@ def window_edge_counts(df: DataFrame, windows: list[dict]) -> DataFrame:
     )
     pairs = (tagged.where("kept").select("window_id", "a", "b").distinct()
              .groupBy("window_id").agg(F.count(F.lit(1)).alias("distinct_pairs_kept")))
-    zeros = df.sparkSession.range(1).select(_ids(windows).alias("window_id"))
+    zeros = windows.select("window_id")
     long = (
         per_edge.select("window_id", "overlapping", "kept", F.lit(None).cast("bigint").alias("distinct_pairs_kept"))
         .unionByName(pairs.select("window_id", F.lit(None).cast("bigint").alias("overlapping"),
@@ -295,15 +289,6 @@ def neighbor_interval_map(df: DataFrame) -> DataFrame:
                        hub_ids=skew.hubs(n, degree="n_neighbors"))
 
 
-def neighbor_map(df: DataFrame) -> DataFrame:
-    """One row per vertex: map neighbour -> array of its intervals (for callers who want the
-    neighbour set in memory; big hubs make big rows, so prefer the long form)."""
-    long = neighbor_interval_map(df)
-    per = long.groupBy("vertex", "neighbor").agg(
-        F.sort_array(F.collect_list(F.struct("t_start", "t_end"))).alias("intervals"))
-    return per.groupBy("vertex").agg(F.map_from_entries(F.collect_list(F.struct("neighbor", "intervals"))).alias("neighbors"))
-
-
 def interval_length_profile(df: DataFrame) -> DataFrame:
     e = src.canonical_interval_edges(df).where(F.col("t_start") <= F.col("t_end"))
     e = e.withColumn("len", iv.length("t_start", "t_end"))

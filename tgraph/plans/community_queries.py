@@ -17,6 +17,7 @@ from tgraph.operators import skew
 from tgraph.operators import static_graph as SG
 from tgraph.plans.io import output_dir, write_table
 from tgraph.plans.static_queries import G_SQL, PRUNED_SQL, TRI_SQL, VDATA_SQL, static_edges, titles
+from tgraph.session import materialize
 
 FIXED_MODULUS = 50
 
@@ -315,9 +316,10 @@ def top_community_centre_neighbours(spark: SparkSession, data_dir: str) -> DataF
 
 def community_subgraph_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled vertex and edge lists of the three largest communities; writes, per community,
-    ``c_id=<id>/vertices`` (``Id;Label``) and ``c_id=<id>/edges`` (``Source;Target``)."""
+    ``<id>/vertices`` (``Id;Label``) and ``<id>/edges`` (``Source;Target``), one file in each."""
     g, labels = _seeded(spark, data_dir)
-    top = F.broadcast(_top3(labels).select("c_id"))
+    largest = _top3(labels).select("c_id")
+    top = F.broadcast(largest)
     members = labels.join(top, "c_id")
     t = titles(spark, data_dir).select(F.col("id").alias("_t"), "title")
     verts = members.join(t, members["vertex"] == t["_t"], "left").select(
@@ -329,9 +331,14 @@ def community_subgraph_export(spark: SparkSession, data_dir: str, out_dir: str |
     edges = e.select(F.col("ca").alias("c_id"), F.lit("edge").alias("kind"), F.lit(None).cast("bigint").alias("id"),
                      F.lit(None).cast("string").alias("label"), F.col("a").alias("source"), F.col("b").alias("target"))
     out = output_dir(spark, out_dir, "community-export")
-    opts = {"sep": ";", "header": "true", "quote": '"', "escape": '"'}
-    verts.select("c_id", F.col("id").alias("Id"), F.col("label").alias("Label")).write.mode("overwrite").options(
-        **opts).partitionBy("c_id").csv(f"{out}/vertices")
-    edges.select("c_id", F.col("source").alias("Source"), F.col("target").alias("Target")).write.mode(
-        "overwrite").options(**opts).partitionBy("c_id").csv(f"{out}/edges")
-    return verts.unionByName(edges)
+    # labels are written as they are, so blanks at their ends stay
+    opts = {"sep": ";", "header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}
+    result = materialize(verts.unionByName(edges), "community-rows")
+    for (c_id,) in largest.collect():
+        own = result.where(F.col("c_id") == c_id)
+        own.where("kind = 'vertex'").select(F.col("id").alias("Id"), F.col("label").alias("Label")).coalesce(1).write.mode(
+            "overwrite").options(**opts).csv(f"{out}/{c_id}/vertices")
+        own.where("kind = 'edge'").select(F.col("source").alias("Source"), F.col("target").alias("Target")).coalesce(1).write.mode(
+            "overwrite").options(**opts).csv(f"{out}/{c_id}/edges")
+    return result

@@ -122,10 +122,13 @@ def merged_graph_wcc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming jobs
 
-def _run(spark, data_dir, state_dir, communities=False, compare_full=False, rounds=6):
+FEED_BATCHES = 2
+
+
+def _run(spark, data_dir, state_dir, communities=False, compare_full=False, rounds=6, batches=FEED_BATCHES):
     root = output_dir(spark, state_dir, "feed-state")
-    last = FS.run_feed(spark, f"{data_dir.rstrip('/')}/edge_feed.parquet", static_edges(spark, data_dir), root,
-                       communities=communities, rounds=rounds, compare_full=compare_full)
+    last = FS.run_feed_by_arrival(spark, _feed(spark, data_dir), static_edges(spark, data_dir), root, batches,
+                                  communities=communities, rounds=rounds, compare_full=compare_full)
     return root, last
 
 
@@ -174,10 +177,7 @@ def incremental_initial_partition(spark: SparkSession, data_dir: str, state_dir:
     root, last = _run(spark, data_dir, state_dir, communities=True)
     if last < 0:
         return spark.createDataFrame([], "vertex bigint, c_id bigint, reseeded boolean")
-    seeded = spark.read.parquet(f"{root}/seeded/batch={last}")
-    prev = spark.read.parquet(f"{root}/labels/batch={last - 1}")
-    j = seeded.join(prev.withColumnRenamed("c_id", "_prev"), "vertex", "left")
-    return j.select("vertex", "c_id", (F.col("_prev").isNull() | (F.col("_prev") != F.col("c_id"))).alias("reseeded"))
+    return spark.read.parquet(f"{root}/seeded/batch={last}").select("vertex", "c_id", "reseeded")
 
 
 def incremental_refinement(spark: SparkSession, data_dir: str, state_dir: str | None = None,

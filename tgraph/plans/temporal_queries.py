@@ -65,28 +65,28 @@ GROUP BY 1, 2
 
 
 def interval_edge_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per defect check with its count, all from one scan plus two aggregates."""
+    """One row per defect check with its count. The table is read once and grouped into distinct
+    rows, these into pairs, and every check is a sum over the groups."""
     df = _edges(spark, data_dir)
     both = F.col("t_start").isNotNull() & F.col("t_end").isNotNull()
-    out_of_range = both & ((F.col("t_start") < 1) | (F.col("t_start") > 100000)
-                           | (F.col("t_end") < 1) | (F.col("t_end") > 100000))
-    counts = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("dst").isNull(), 1)).alias("null_dst"),
-        F.count(F.when(F.col("t_start").isNull() | F.col("t_end").isNull(), 1)).alias("null_interval"),
-        F.count(F.when(F.col("dst").isNotNull() & (F.col("src") == F.col("dst")), 1)).alias("self_loop"),
-        F.count(F.when(both & (F.col("t_start") > F.col("t_end")), 1)).alias("reversed_interval"),
-        F.count(F.when(out_of_range, 1)).alias("out_of_range"),
-    )
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    pairs = S.undirected_rows(df).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    parallel = pairs.agg(F.count(F.when(F.col("n") > 1, 1)).alias("parallel_pair"))
-    one = T._one_row(counts.select("rows"), counts.select("null_dst"), counts.select("null_interval"),
-                     counts.select("self_loop"), counts.select("reversed_interval"), counts.select("out_of_range"),
-                     distinct_rows, parallel)
+    outside = (F.col("t_start") < 1) | (F.col("t_start") > 100000) | (F.col("t_end") < 1) | (F.col("t_end") > 100000)
+    checks = {
+        "rows": F.lit(True),
+        "null_dst": F.col("dst").isNull(),
+        "null_interval": ~both,
+        "self_loop": F.col("src") == F.col("dst"),
+        "reversed_interval": both & (F.col("t_start") > F.col("t_end")),
+        "out_of_range": both & outside,
+        "pair_rows": F.col("src") != F.col("dst"),
+    }
+    distinct = df.groupBy("src", "dst", "t_start", "t_end").agg(F.count(F.lit(1)).alias("n"))
+    pairs = distinct.groupBy(F.least("src", "dst"), F.greatest("src", "dst")).agg(
+        F.count(F.lit(1)).alias("distinct_rows"), *[F.sum(F.when(hit, F.col("n")).otherwise(0)).alias(c) for c, hit in checks.items()])
     names = ["rows", "null_dst", "null_interval", "self_loop", "reversed_interval", "out_of_range",
              "exact_repeat", "parallel_pair"]
-    one = one.withColumn("exact_repeat", F.col("rows") - F.col("distinct_rows"))
+    one = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names[:6]],
+                    F.coalesce(F.sum(F.col("rows") - F.col("distinct_rows")), F.lit(0)).alias("exact_repeat"),
+                    F.count_if(F.col("pair_rows") > 1).alias("parallel_pair"))
     stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("bigint").alias("n")) for n in names]))
     return one.select(stacked.alias("_r")).select("_r.check", "_r.n")
 
@@ -185,7 +185,7 @@ WHERE dst IS NOT NULL AND t_start IS NOT NULL AND t_end IS NOT NULL AND src <> d
 
 
 def window_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    windows = T.collect_windows(table(spark, data_dir, "query_windows"))
+    windows = table(spark, data_dir, "query_windows")
     return T.window_edge_counts(_edges(spark, data_dir), windows)
 
 
@@ -376,7 +376,7 @@ FROM t
 
 
 def triangle_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    windows = T.collect_windows(table(spark, data_dir, "query_windows"))
+    windows = table(spark, data_dir, "query_windows")
     return T.triangle_variant_comparison(_edges(spark, data_dir), windows)
 
 

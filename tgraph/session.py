@@ -73,4 +73,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    out.scratch_folder = path
+    return out
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the folders that ``materialize`` wrote for these DataFrames, which can't be read any
+    more. DataFrames of any other origin are left alone."""
+    for df in frames:
+        path = df.__dict__.pop("scratch_folder", None)
+        if path:
+            sc = df.sparkSession.sparkContext
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
