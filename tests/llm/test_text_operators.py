@@ -4,7 +4,6 @@ Every input has nulls, empty texts, repeated rows and an extra column whose name
 of an operator's own.
 """
 
-import os
 import re
 import zlib
 

@@ -12,8 +12,6 @@ Queries come in blocks, and each pair of block and shard is searched in a task o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
