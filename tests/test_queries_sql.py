@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from tgraph.plans import community_queries as cq
+from tgraph.plans import feed_queries as fq
 from tgraph.plans import static_queries as sq
 from tgraph.plans import temporal_queries as tq
 
@@ -23,6 +24,9 @@ CASES = [
     (sq.vertex_clustering, sq.VERTEX_CLUSTERING_SQL),
     (sq.edge_support, sq.EDGE_SUPPORT_SQL),
     (cq.insertion_gain, cq.INSERTION_GAIN_SQL),
+    (tq.edge_change_timeline, tq.EDGE_CHANGE_TIMELINE_SQL),
+    (tq.window_triangle_histogram, tq.WINDOW_TRIANGLE_HISTOGRAM_SQL),
+    (fq.feed_late_arrivals, fq.FEED_LATE_ARRIVALS_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ and every round's labels are cut from their lineage with a reliable checkpoint.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -302,6 +303,7 @@ class RefineResult:
     wcc: float
     initial_wcc: float
     rounds: list = field(default_factory=list)
+    moves: list[DataFrame] = field(default_factory=list)  # per round, as best_movement gives them
 
 
 def _move_counts(moved: DataFrame) -> dict:
@@ -317,11 +319,13 @@ def refine(g: PreparedGraph, labels: DataFrame, max_retries: int = 5, threshold:
     best_wcc = global_wcc_value(g, best.labels, best)
     initial = best_wcc
     retries = max_retries
-    rounds = []
+    rounds, moves = [], []
     n = 0
     while True:
         n += 1
+        began = time.monotonic()
         moved = _ckpt(best_movement(g, best.labels, best), checkpoint)
+        moves.append(moved)
         counts = _move_counts(moved)
         cand = partition_state(g, moved.select("vertex", "c_id"))
         new_wcc = global_wcc_value(g, cand.labels, cand)
@@ -329,7 +333,7 @@ def refine(g: PreparedGraph, labels: DataFrame, max_retries: int = 5, threshold:
         accepted = new_wcc > best_wcc
         rounds.append({"round": n, "removed": counts.get("REMOVE", 0), "transferred": counts.get("TRANSFER", 0),
                        "stayed": counts.get("STAY", 0), "wcc": new_wcc, "accepted": accepted,
-                       "retries_left": retries})
+                       "retries_left": retries, "seconds": time.monotonic() - began})
         log.info("refinement round %d: %s", n, rounds[-1])
         if not accepted:
             cand.release()
@@ -342,7 +346,7 @@ def refine(g: PreparedGraph, labels: DataFrame, max_retries: int = 5, threshold:
         if retries <= 0:
             break
     best.release()
-    return RefineResult(best.labels, best_wcc, initial, rounds)
+    return RefineResult(best.labels, best_wcc, initial, rounds, moves)
 
 
 def fixed_rounds(g: PreparedGraph, labels: DataFrame, rounds: int = 6, checkpoint: bool = True) -> tuple[DataFrame, list]:

@@ -182,6 +182,41 @@ def list_interval_triangles(df: DataFrame, **opts) -> DataFrame:
     )
 
 
+def edge_change_timeline(df: DataFrame) -> DataFrame:
+    """Pairs that appear, disappear and are live at each time at which a pair does either.
+
+    Times are summed up in blocks, whose totals are few, so no task orders all of them."""
+    spans = src.merge_intervals(src.undirected_rows(df))
+    one, none = F.lit(1), F.lit(0)
+    ends = F.array(F.struct(F.col("t_start").alias("t"), one.alias("added"), none.alias("removed")),
+                   F.struct(F.col("t_end").alias("t"), none.alias("added"), one.alias("removed")))
+    times = spans.select(F.inline(ends)).groupBy("t").agg(F.sum("added").alias("added"), F.sum("removed").alias("removed"))
+    times = times.select("*", (F.col("added") - F.col("removed")).alias("net"), F.shiftright("t", 12).alias("block"))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = times.groupBy("block").agg(F.sum("net").alias("net")).select(
+        "block", F.coalesce(F.sum("net").over(before), none).alias("earlier"))
+    inside = Window.partitionBy("block").orderBy("t")
+    return times.withColumn("sofar", F.sum("net").over(inside)).join(blocks, "block").select(
+        "t", "added", "removed", (F.col("earlier") + F.col("sofar") + F.col("removed")).alias("live"))
+
+
+def window_triangle_histogram(df: DataFrame, lo: int, hi: int, width: int, **opts) -> DataFrame:
+    """Per stretch of ``width`` time units of [lo, hi]: triangles jointly valid in it, and those whose
+    first joint time in the window lies there. Stretches without triangles are listed with 0."""
+    merged = src.merge_intervals(clipped_rows(df, lo, hi))
+    found = tri.enumerate_triangles(tri.prepare(_rename_interval(merged), **opts), payload=("s", "e"), joint=True)
+    bucket = lambda t: F.floor((F.col(t) - lo) / width)
+    runs = found.select("a", "b", "c", F.explode(F.sequence(bucket("joint_s"), bucket("joint_e"))).alias("bucket"))
+    each = runs.groupBy("a", "b", "c").agg(F.collect_set("bucket").alias("buckets"))
+    counts = each.select(F.explode("buckets").alias("bucket"), F.array_min("buckets").alias("first")).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("valid"), F.count_if(F.col("bucket") == F.col("first")).alias("formed"))
+    start = F.col("id") * width + lo
+    buckets = df.sparkSession.range(max(0, -(-(hi - lo + 1) // width)))
+    return buckets.join(counts, buckets["id"] == counts["bucket"], "left").select(
+        start.alias("bucket_start"), F.least(start + width - 1, F.lit(hi)).cast("bigint").alias("bucket_end"),
+        F.coalesce("valid", F.lit(0)).alias("valid"), F.coalesce("formed", F.lit(0)).alias("formed"))
+
+
 # ---------------------------------------------------------------- many windows
 
 def tag_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:

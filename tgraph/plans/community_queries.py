@@ -9,6 +9,8 @@ the pruned graph, so each formula can be checked on its own. The whole-pipeline
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -251,6 +253,16 @@ def community_run_summary(spark: SparkSession, data_dir: str, max_retries: int =
     return spark.createDataFrame(data, schema)
 
 
+def community_round_moves(spark: SparkSession, data_dir: str, max_retries: int = 5, threshold: float = 0.01) -> DataFrame:
+    """Every vertex whose community changed, per refinement round; ``kept`` is false for the moves of
+    a last round that did not raise the global WCC."""
+    _, res = _detect(spark, data_dir, max_retries, threshold)
+    rounds = [moved.where("old_c <> c_id").select(
+        F.lit(r["round"]).alias("round"), "vertex", F.col("old_c").alias("old_c_id"), F.col("c_id").alias("new_c_id"),
+        F.lit(r["accepted"]).alias("kept")) for r, moved in zip(res.rounds, res.moves)]
+    return functools.reduce(DataFrame.unionByName, rounds)
+
+
 # ---------------------------------------------------------------- reports on the seeded partition
 
 def _all_labels(spark, data_dir):

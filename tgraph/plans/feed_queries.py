@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tgraph.operators import community as C
@@ -200,3 +200,31 @@ def incremental_drift_report(spark: SparkSession, data_dir: str, state_dir: str
              float(i["full_wcc"])) for i in FS.batch_log(spark, root) if i.get("batch", -1) >= 0]
     return spark.createDataFrame(rows, "batch bigint, new_edges bigint, vertices bigint, incremental_wcc double, "
                                        "full_wcc double").withColumn("drift", F.col("full_wcc") - F.col("incremental_wcc"))
+
+
+def feed_late_arrivals(spark: SparkSession, data_dir: str, delay_s: int = 600) -> DataFrame:
+    """Per hour of event time: feed rows, those that come later than a watermark of ``delay_s``
+    seconds allows, and the smallest delay that would let all of them in.
+
+    A row is behind by the newest event time that arrived before it. That maximum is taken within
+    each minute of arrival and over the minutes before, so no task orders the whole feed."""
+    feed = table(spark, data_dir, "edge_feed").dropDuplicates(["msg_id"])
+    rows = feed.groupBy(F.unix_micros("arrived_at").alias("arrived"), F.unix_micros("event_time").alias("event")).count()
+    rows = rows.withColumn("minute", F.expr("arrived div 60000000"))
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = rows.groupBy("minute").agg(F.max("event").alias("newest")).select("minute", F.max("newest").over(before).alias("earlier"))
+    inside = Window.partitionBy("minute").orderBy("arrived").rangeBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest("earlier", "sofar", "event")
+    behind = rows.withColumn("sofar", F.max("event").over(inside)).join(minutes, "minute").withColumn("behind", newest - F.col("event"))
+    return behind.groupBy(F.timestamp_seconds(F.floor(F.col("event") / 3_600_000_000) * 3600).alias("hour")).agg(
+        F.sum("count").alias("feed_rows"),
+        F.sum(F.when(F.col("behind") > delay_s * 1_000_000, F.col("count")).otherwise(0)).alias("late_rows"),
+        (F.max("behind") / 1e6).alias("max_behind_s"))
+
+
+FEED_LATE_ARRIVALS_SQL = """
+WITH f AS (SELECT DISTINCT ON (msg_id) epoch_us(event_time) AS event, epoch_us(arrived_at) AS arrived FROM edge_feed),
+b AS (SELECT *, greatest(0, coalesce(max(event) OVER (ORDER BY arrived RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - event, 0)) AS behind FROM f)
+SELECT make_timestamp(event - event % 3600000000) AS hour, count(*) AS feed_rows, count(*) FILTER (behind > 600000000) AS late_rows,
+       max(behind) / 1e6 AS max_behind_s
+FROM b GROUP BY 1"""

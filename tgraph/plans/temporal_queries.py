@@ -401,3 +401,38 @@ SELECT w.window_id,
        (SELECT count(*) FROM tt WHERE tt.window_id = w.window_id) AS thresholded
 FROM query_windows w
 """
+
+
+def edge_change_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges added, removed and live at each time at which the temporal graph changes."""
+    return T.edge_change_timeline(_edges(spark, data_dir))
+
+
+EDGE_CHANGE_TIMELINE_SQL = f"""
+WITH r AS (SELECT DISTINCT a, b, s, e FROM ({_VALID})),
+starts AS (SELECT DISTINCT a, b, s AS t FROM r x WHERE NOT EXISTS
+  (SELECT 1 FROM r y WHERE y.a = x.a AND y.b = x.b AND y.s <= x.s - 1 AND y.e >= x.s - 1)),
+ends AS (SELECT DISTINCT a, b, e AS t FROM r x WHERE NOT EXISTS
+  (SELECT 1 FROM r y WHERE y.a = x.a AND y.b = x.b AND y.s <= x.e + 1 AND y.e >= x.e + 1)),
+n AS (SELECT t, sum(added) AS added, sum(removed) AS removed FROM (
+  SELECT t, 1 AS added, 0 AS removed FROM starts UNION ALL SELECT t, 0, 1 FROM ends) GROUP BY t)
+SELECT t, CAST(added AS BIGINT) AS added, CAST(removed AS BIGINT) AS removed,
+       CAST(sum(added - removed) OVER (ORDER BY t) + removed AS BIGINT) AS live FROM n"""
+
+
+def window_triangle_histogram(spark: SparkSession, data_dir: str, lo: int = LO, hi: int = HI, width: int = 1000) -> DataFrame:
+    """When, within a window, triangles are valid and when they form."""
+    return T.window_triangle_histogram(_edges(spark, data_dir), lo, hi, width)
+
+
+WINDOW_TRIANGLE_HISTOGRAM_SQL = f"""
+WITH r AS ({_CLIPPED}),
+j AS (SELECT x.a, x.b, y.b AS c, greatest(x.s, y.s, z.s) AS s, least(x.e, y.e, z.e) AS e
+      FROM r x JOIN r y ON x.a = y.a AND x.b < y.b JOIN r z ON z.a = x.b AND z.b = y.b
+      WHERE greatest(x.s, y.s, z.s) <= least(x.e, y.e, z.e)),
+f AS (SELECT a, b, c, min(s) AS s FROM j GROUP BY a, b, c),
+w AS (SELECT range AS lo, least(range + 999, {HI}) AS hi FROM range({LO}, {HI} + 1, 1000))
+SELECT lo AS bucket_start, hi AS bucket_end,
+       (SELECT count(*) FROM (SELECT DISTINCT a, b, c FROM j WHERE j.s <= w.hi AND j.e >= w.lo)) AS valid,
+       (SELECT count(*) FROM f WHERE f.s BETWEEN w.lo AND w.hi) AS formed
+FROM w"""

@@ -10,29 +10,15 @@ STATIC_SCHEMA = T.StructType([T.StructField("src", T.LongType()), T.StructField(
 TITLE_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("title", T.StringType())])
 
 
-def read_graph_edges(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("src", "dst")
+def read_static_edge_text(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated ``src dst`` text; what is no number, as in header or comment lines, becomes null."""
+    return spark.read.option("sep", "\t").schema(STATIC_SCHEMA).csv(path)
 
 
-def read_static_edge_text(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """Tab-separated ``src dst`` text; header or comment lines parse to nulls and drop later."""
-    return spark.read.option("sep", sep).option("mode", "PERMISSIVE").schema(STATIC_SCHEMA).csv(path)
-
-
-def read_vertex_titles(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("id", "title")
-
-
-def read_vertex_title_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """``id;title`` text with optional double-quoted titles that may hold ``;`` or newlines."""
-    return (
-        spark.read.option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .schema(TITLE_SCHEMA)
-        .csv(path)
-    )
+def read_vertex_title_text(spark: SparkSession, path: str) -> DataFrame:
+    """``id;title`` text. Titles in double quotes may hold ``;``, doubled quotes and line breaks, and keep
+    their outer blanks; an empty title is null."""
+    return spark.read.options(sep=";", quote='"', escape='"', multiLine=True).schema(TITLE_SCHEMA).csv(path)
 
 
 def canonical_static_edges(df: DataFrame) -> DataFrame:

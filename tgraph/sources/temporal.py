@@ -28,18 +28,22 @@ def read_interval_edges(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("src", "dst", "t_start", "t_end")
 
 
-def read_temporal_edge_text(spark: SparkSession, path: str, mode: str = "FAILFAST", sep: str = "\t") -> DataFrame:
-    """Read tab-separated ``src dst t_start t_end`` text, skipping ``#`` comment lines.
-
-    ``mode`` is a CSV parse mode: FAILFAST raises on a malformed row, PERMISSIVE keeps it in a
-    ``_corrupt_record`` column (nulls in the typed columns), DROPMALFORMED drops it.
-    """
-    schema = TEMPORAL_SCHEMA
-    reader = spark.read.option("sep", sep).option("comment", "#").option("mode", mode)
-    if mode.upper() == "PERMISSIVE":
-        schema = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-        reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
-    return reader.schema(schema).csv(path)
+def read_temporal_edge_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of tab-separated edge files, one sub-folder ``file_name=<name>`` per file.
+
+    Columns ``file_name, line, kind, src, dst, t_start, t_end``. ``kind`` is ``comment`` for lines that
+    start with ``#``, ``edge`` for lines whose first four fields are integers (more fields are ignored),
+    else ``malformed``; only edges have numbers."""
+    lines = spark.read.schema("value string, file_name string").text(folder)
+    fields = F.split("value", "\t", -1)
+    number = lambda i: F.when(F.get(fields, F.lit(i)).rlike(r"\A[+-]?[0-9]+\z"), F.get(fields, F.lit(i)).try_cast("bigint"))
+    names = TEMPORAL_SCHEMA.names
+    read = lines.select("file_name", F.col("value").alias("line"), *(number(i).alias(n) for i, n in enumerate(names)))
+    whole = F.lit(True)
+    for n in names:
+        whole = whole & F.col(n).isNotNull()
+    kind = F.when(F.startswith("line", F.lit("#")), "comment").when(whole, "edge").otherwise("malformed")
+    return read.withColumn("kind", kind)
 
 
 def _pair(df: DataFrame) -> DataFrame:
