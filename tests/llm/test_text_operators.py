@@ -170,6 +170,19 @@ def test_languages_of_unseen_texts(spark, docs):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("missing", [*LANGUAGES])
+def test_texts_of_an_unknown_language_are_rejected(spark, missing):
+    schema = "doc_id long, text string, lang string"
+    # made-up odd texts with a label: one word over and over, and one in the missing language
+    odd = [(0, f"{words.split()[i]} " * 40, lang) for lang, words in LANGUAGES.items() for i in range(3)]
+    odd += [(0, language_rows(1, 9)[[*LANGUAGES].index(missing)][1], next(lang for lang in LANGUAGES if lang != missing))]
+    known = [r for r in language_rows(100, 5) + odd if r[2] != missing]
+    model = language_id.fit_languages(spark.createDataFrame(known, schema))
+    rows = language_id.identify_languages(spark.createDataFrame(language_rows(50, 6), schema), model, keep=["lang"]).collect()
+    assert np.mean([r["rejected"] for r in rows if r["lang"] == missing]) > 0.95
+    assert np.mean([r["rejected"] for r in rows if r["lang"] != missing]) < 0.02
+
+
 def test_quality_rejects_noise_and_keeps_unseen_good_text(spark):
     random = np.random.default_rng(3)
     good = language_rows(60, 3)

@@ -5,13 +5,16 @@ term frequency and inverse document frequency and scaled to length one. Each lan
 several centroids, found by clustering vectors of a bounded sample of labelled texts; a text gets
 the language of the centroid with the largest cosine.
 
-A text is rejected when that cosine lies far below what known texts of similar length reach:
-it is then in none of the languages, or not in a language at all.
+A text is rejected when that cosine lies below what nearly all texts of that language reach that
+have about as many different trigrams and were kept out of the clustering: it is then in none of the
+languages, or not in a language at all. Different trigrams are counted, not all, because a text that
+repeats one word is as hard to tell as that word alone.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,13 +26,21 @@ from pyspark.sql import functions as F
 from tgraph.llm.tables import table
 from tgraph.session import materialize
 
-#: About so many labelled texts of each language are clustered; all others are only classified.
+#: About so many labelled texts of each language are learnt from, half of them by clustering and half
+#: to measure what cosines are usual; all others are only classified.
 SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS = 4
 BINS = 1 << 12
 ROUNDS = 8
-#: A text is rejected below this part of the lowest cosine among known texts of its length.
-SLACK = 0.4
+#: This share of labelled texts may be odd (wrongly labelled, or hardly prose): a centroid must stand
+#: for more than that.
+ODD = 0.02
+#: A text is rejected below ``SLACK`` times this quantile of the cosines of known texts of its size.
+LOW_QUANTILE = 0.05
+SLACK = 0.8
+#: Sizes with fewer known texts than this get their limit from the next size that has enough.
+ENOUGH = 10
+SIZES = 14
 UNKNOWN = "und"
 
 LETTER = re.compile(r"[^\W\d_]")
@@ -39,7 +50,7 @@ FOLDED = np.array([b | 32 if chr(b).isalpha() or b >= 128 else 32 for b in range
 
 def trigram_counts(text: str) -> np.ndarray:
     """Square roots of the counts of hashed byte trigrams, runs of spaces taken as one."""
-    data = FOLDED[np.frombuffer(f" {text} ".encode("utf-8", "replace"), np.uint8)]
+    data = FOLDED[np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)]
     keep = np.ones(len(data), bool)
     keep[1:] = (data[1:] != 32) | (data[:-1] != 32)
     data = data[keep]
@@ -51,29 +62,48 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
 
 
-def length_class(counts: np.ndarray) -> np.ndarray:
-    """Texts of 1, 2, 4, 8... trigrams; 0 for none."""
-    return np.ceil(np.log2(1 + np.square(counts).sum(axis=-1))).astype(int).clip(0, 31)
+def size_class(counts: np.ndarray) -> np.ndarray:
+    """Texts of 1, 2-3, 4-7, 8-15... different trigrams; 0 for none."""
+    return np.ceil(np.log2(1 + (counts > 0).sum(axis=-1))).astype(int)
 
 
 def cluster(rows: np.ndarray, k: int = CENTROIDS) -> np.ndarray:
-    """Unit centroids of unit rows by spherical k-means, begun from rows far from each other."""
+    """Unit centroids of unit rows by spherical k-means, begun from rows far from each other but not
+    from the few farthest. Centroids of no more than an ``ODD`` share of the rows are left out."""
     chosen = [unit(rows.mean(axis=0))]
     nearest = rows @ chosen[0]
     while len(chosen) < min(k, len(rows)):
-        chosen.append(rows[int(np.argmin(nearest))])
+        chosen.append(rows[np.argsort(nearest, kind="stable")[int(ODD * len(rows))]])
         nearest = np.maximum(nearest, rows @ chosen[-1])
     centroids = np.array(chosen)
     for _ in range(ROUNDS):
         owner = np.argmax(rows @ centroids.T, axis=1)
         centroids = np.array([unit(rows[owner == i].mean(axis=0)) if (owner == i).any() else c for i, c in enumerate(centroids)])
-    return centroids
+    owned = np.bincount(np.argmax(rows @ centroids.T, axis=1), minlength=len(centroids))
+    return centroids[owned > ODD * len(rows)]
+
+
+def lowest_cosines(cosines: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The lowest cosine to accept for each size class, from those of known texts.
+
+    A text with half as many trigrams reaches at least 1/sqrt(2) of the cosine, so sizes without
+    enough texts take so much of the next larger one's limit, or else the next smaller one's. Without
+    any known text all are accepted.
+    """
+    floors = np.zeros(SIZES)
+    held = np.bincount(sizes, minlength=SIZES)
+    measured = np.flatnonzero(held >= max(1, min(ENOUGH, held.max())))
+    for size in range(SIZES) if len(measured) else ():
+        source = measured[min(np.searchsorted(measured, size), len(measured) - 1)]
+        usual = np.quantile(cosines[sizes == source], LOW_QUANTILE)
+        floors[size] = SLACK * usual * 2 ** (-max(0, source - size) / 2)
+    return floors
 
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, the trigram weights, and the lowest cosine to accept for
-    each class of lengths."""
+    """Centroids with their languages, the trigram weights, and for each centroid the lowest cosine
+    to accept by size class."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -88,7 +118,7 @@ class LanguageModel:
         cosines = unit(counts * self.weights) @ self.centroids.T
         best = np.argmax(cosines, axis=1)
         scores = cosines[np.arange(len(texts)), best].clip(0, 1)
-        refused = scores < self.floors[length_class(counts)]
+        refused = scores < self.floors[best, size_class(counts)]
         return [(self.languages[i], float(s), bool(r)) if LETTER.search(t) else (UNKNOWN, 0.0, True)
                 for t, i, s, r in zip(texts, best, scores, refused)]
 
@@ -108,7 +138,8 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, k: i
     """Learn from ``text`` and ``lang``; rows with a null in either are left out.
 
     Every language is clustered in a task of its own. The driver receives document frequencies,
-    centroids and lowest cosines: a few fixed-length rows for each language.
+    centroids and lowest cosines: a few fixed-length rows for each language. A language with a single
+    text has none to measure by and accepts all texts nearest to it.
     """
     sample = materialize(labelled_sample(docs, per_language), "language-sample")
 
@@ -121,20 +152,17 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, k: i
     weights = np.log((1 + total) / (1 + sum((np.array(r["seen"]) for r in counted), np.zeros(BINS)))).astype(np.float32)
 
     def centroids(group: pa.Table) -> pa.Table:
-        counts = np.array([trigram_counts(t) for t in group["text"].to_pylist()])
+        texts = sorted(group["text"].to_pylist(), key=lambda t: (zlib.crc32(t.encode("utf-8", "replace")), t))
+        counts = np.array([trigram_counts(t) for t in texts])
         rows = unit(counts * weights)
-        found = cluster(rows, k)
-        floors, best = np.full(32, 2.0), (rows @ found.T).max(axis=1)
-        np.minimum.at(floors, length_class(counts), best)
+        found = cluster(rows[::2], k)
+        floors = lowest_cosines((rows[1::2] @ found.T).max(axis=1), size_class(counts[1::2]))
         return pa.table({"lang": [group["lang"][0].as_py()] * len(found), "centroid": list(found.astype(np.float64)),
                          "floors": [floors] * len(found)})
 
     rows = sorted(sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid array<double>, floors array<double>").collect())
-    lowest = np.min([r["floors"] for r in rows], axis=0) if rows else np.zeros(32)
-    # shorter texts reach lower cosines, so a length without known texts takes the next longer one's
-    floors = np.minimum.accumulate(lowest[::-1])[::-1]
     return LanguageModel([r["lang"] for r in rows], np.array([r["centroid"] for r in rows], np.float32).reshape(-1, BINS),
-                         weights, np.where(floors > 1, 0, floors * SLACK))
+                         weights, np.array([r["floors"] for r in rows]).reshape(-1, SIZES))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
