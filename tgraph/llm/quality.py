@@ -17,7 +17,7 @@ there to the upper quantile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -118,9 +118,9 @@ def with_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
         "lang", "gram", (F.col("p") + F.col("left_over") * F.col("lower_p")).alias("p"))
 
 
-def surprise(docs: DataFrame) -> DataFrame:
-    """``doc_id, lang, n_bytes, surprise`` of every document: the mean negative log-probability of
-    its bytes under the model of its language, 0 for an empty text.
+def surprise(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, lang, n_bytes, surprise`` and the columns ``keep`` of every document: the mean negative
+    log-probability of its bytes under the model of its language, 0 for an empty text.
 
     ``docs`` has ``doc_id, lang, text, training`` without nulls; the model learns where ``training`` is true.
     """
@@ -130,7 +130,7 @@ def surprise(docs: DataFrame) -> DataFrame:
     sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()
     blocks = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], r["bytes"] // BLOCK_BYTES + 1))) if sizes else F.create_map()
     block = F.pmod(F.xxhash64("doc_id", "text"), blocks[F.col("lang")]) if sizes else F.lit(0)
-    dealt = docs.select("doc_id", "lang", "text", block.cast("int").alias("block")).groupBy("lang", "block")
+    dealt = docs.select("doc_id", "lang", "text", *keep, block.cast("int").alias("block")).groupBy("lang", "block")
 
     def ask(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
         grams = np.empty(0, np.int64)
@@ -148,25 +148,27 @@ def surprise(docs: DataFrame) -> DataFrame:
             found, counts = np.unique(byte_grams(text.as_py()), return_counts=True)
             lengths.append(total := int(counts.sum()))
             means.append(float(-(log_p[np.searchsorted(grams, found)] @ counts) / total) if total else 0.0)
-        return pa.table({"doc_id": batch["doc_id"], "lang": batch["lang"], "n_bytes": pa.array(lengths, pa.int64()), "surprise": pa.array(means, pa.float64())})
+        return pa.table({"doc_id": batch["doc_id"], "lang": batch["lang"], "n_bytes": pa.array(lengths, pa.int64()), "surprise": pa.array(means, pa.float64()),
+                         **{c: batch[c] for c in keep}})
 
     answers = dealt.applyInArrow(ask, "lang string, block int, gram long").join(model, ["lang", "gram"])
-    return dealt.cogroup(answers.groupBy("lang", "block")).applyInArrow(score, "doc_id long, lang string, n_bytes long, surprise double")
+    schema = ", ".join(["doc_id long, lang string, n_bytes long, surprise double", *(f"`{c}` {t}" for c, t in docs.select(*keep).dtypes)])
+    return dealt.cogroup(answers.groupBy("lang", "block")).applyInArrow(score, schema)
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id, lang, perplexity, limit, rejected`` of every document.
+def classify_quality(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, lang, perplexity, limit, rejected`` and the columns ``keep`` of every document.
 
     ``docs`` has ``doc_id, text, lang``; ``trusted`` has a ``doc_id`` for each document whose text
     can be trusted. Null languages form a language of their own (``lang`` is then empty). Where a
     language has no trusted text, nothing is known to be usual: ``limit`` is null and all its
     documents stay. Null and empty texts have perplexity 1 and stay. Repeated rows are judged each.
     """
-    texts = id_and_text(docs, F.coalesce("lang", F.lit("")).alias("lang"))
+    texts = id_and_text(docs, F.coalesce("lang", F.lit("")).alias("lang"), *keep)
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     training = small_side(known.where(~held_out).withColumn("trained", F.lit(True)))
-    scored = materialize(surprise(texts.join(training, "doc_id", "left").withColumn("training", F.coalesce("trained", F.lit(False)))), "surprise")
+    scored = materialize(surprise(texts.join(training, "doc_id", "left").withColumn("training", F.coalesce("trained", F.lit(False))), keep), "surprise")
 
     usual = (scored.join(known.where(held_out), "doc_id", "left_semi").where("n_bytes > 0").groupBy("lang")
              .agg(F.percentile_approx("surprise", F.array(F.lit(0.5), F.lit(UPPER_QUANTILE))).alias("q"))
@@ -174,7 +176,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     evident = (F.col("surprise") * F.col("n_bytes") + F.col("middle") * USUAL_BYTES) / (F.col("n_bytes") + USUAL_BYTES)
     return scored.join(usual, "lang", "left").select(
         "doc_id", "lang", F.exp("surprise").alias("perplexity"), F.exp("fence").alias("limit"),
-        F.coalesce((F.col("n_bytes") > 0) & (evident > F.col("fence")), F.lit(False)).alias("rejected"))
+        F.coalesce((F.col("n_bytes") > 0) & (evident > F.col("fence")), F.lit(False)).alias("rejected"), *keep)
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tgraph.session import materialize
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -16,6 +19,17 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a long of its own for each row, also among equal rows. It is a hash of
+    the row's file and place there, so it stays the same however often and in whatever parts the rows
+    are read. Rows that don't come straight from files are written to some first."""
+    key = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key")
+    try:
+        return docs.select("*", key)
+    except AnalysisException:
+        return materialize(docs, "rows").select("*", key)
+
+
 def small_side(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
     """Rows of an id and at most a flag, marked for broadcast if there are no more than ``most`` of
     them (some 30 MB). A join with more is left to Spark, with the same result."""
