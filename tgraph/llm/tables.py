@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tgraph.session import materialize
@@ -20,14 +20,18 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, a long of its own for each row, also among equal rows. It is a hash of
-    the row's file and place there, so it stays the same however often and in whatever parts the rows
-    are read. Rows that don't come straight from files are written to some first."""
-    key = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key")
+    """``docs`` with ``row_key``, a long of its own for each row, also among equal rows: the number of the
+    row's file, in the order of their names, above its place there. So it stays the same however often
+    and in whatever parts the rows are read. Rows that don't come straight from files are written to
+    some first."""
+    place = [F.col("_metadata.file_path").alias("_row_file"), F.col("_metadata.row_index").alias("_row_place")]
     try:
-        return docs.select("*", key)
+        rows = docs.select("*", *place)
     except AnalysisException:
-        return materialize(docs, "rows").select("*", key)
+        rows = materialize(docs, "rows").select("*", *place)
+    files = rows.select("_row_file").distinct().select("_row_file", F.row_number().over(Window.orderBy("_row_file")).alias("_file_number"))
+    key = F.shiftleft(F.col("_file_number").cast("long"), 40) + F.col("_row_place")
+    return rows.join(F.broadcast(files), "_row_file").select(*docs.columns, key.alias("row_key"))
 
 
 def small_side(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
