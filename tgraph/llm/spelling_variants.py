@@ -14,6 +14,8 @@ one edit, all words that begin with it are skipped.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,13 +28,33 @@ MIN_LETTERS = 5
 MIN_COUNT = 3
 #: A form is at least so many times as frequent as the word.
 FORM_RATIO = 2
+#: A task counts words until it holds so many different ones.
+HELD_WORDS = 500_000
+WORD = re.compile("[a-zÀ-ÿ]+")
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n``: words of letters up to U+00FF with A-Z in lower case, long and frequent enough to be compared."""
-    words = texts.select(F.explode(F.regexp_extract_all(F.translate("text", UPPER, UPPER.lower()), F.lit("[a-zÀ-ÿ]+"), F.lit(0))).alias("word"))
-    return words.where(F.char_length("word") >= MIN_LETTERS).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_COUNT)
+    """``word, n``: words of letters up to U+00FF with A-Z in lower case, long and frequent enough to be compared.
+    A task adds up what it has read before anything is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            long = [(w, n) for w, n in counts.items() if len(w) >= MIN_LETTERS]
+            return pa.RecordBatch.from_arrays([pa.array([w for w, _ in long], pa.string()), pa.array([n for _, n in long], pa.int64())], ["word", "n"])
+
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(WORD.findall(text.as_py() or ""))
+                if len(counts) > HELD_WORDS:
+                    yield rows()
+                    counts.clear()
+        yield rows()
+
+    words = texts.select(F.translate("text", UPPER, UPPER.lower()).alias("text")).mapInArrow(run, "word string, n long")
+    return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 
 def shared_prefix(a: str, b: str) -> int:
@@ -49,37 +71,42 @@ def near_pairs(words: list[str]) -> Iterator[tuple[int, int]]:
     """Places ``i < j`` in a sorted list of different words that are one edit apart.
 
     A row of the edit matrix holds the edits between the first ``d`` letters of word ``j`` and the first
-    ``d - 1``, ``d`` and ``d + 1`` letters of word ``i``; 2 stands for any more than one.
+    ``d - 1``, ``d`` and ``d + 1`` letters of word ``i``.
     """
     shared = [0, *map(shared_prefix, words, words[1:])]
     for i, word in enumerate(words[:-1]):
-        letters = f"{word}\0\0"
-        size = len(word)
-        rows = [(2, 0, 1 if size else 2)]
-        j = i + 1
+        letters, size, j = f"{word}\0\0\0", len(word), i + 1
+        rows = [(1, 0, 1)] * (shared[j] + 1)
         while j < len(words):
             other = words[j]
             del rows[shared[j] + 1:]
             depth = len(rows) - 1
             less, same, more = rows[-1]
-            while depth < len(other):
-                letter = other[depth]
+            for letter in other[depth:]:
                 depth += 1
-                a = min(same + 1, less + (letter != letters[depth - 2]) if depth > 1 else 2)
-                b = min(more + 1, same + (letter != letters[depth - 1]), a + 1) if depth <= size else 2
-                c = min(more + (letter != letters[depth]), b + 1) if depth < size else 2
+                a = less + (letter != letters[depth - 2])
+                if same < a:
+                    a = same + 1
+                b = same + (letter != letters[depth - 1])
+                if more < b:
+                    b = more + 1
+                if a < b:
+                    b = a + 1
+                c = more + (letter != letters[depth])
+                if b < c:
+                    c = b + 1
                 less, same, more = a, b, c
-                rows.append((a, b, c))
                 if a > 1 and b > 1 and c > 1:
+                    j += 1
+                    while j < len(words) and shared[j] >= depth:
+                        j += 1
                     break
+                rows.append((a, b, c))
             else:
                 gap = size - len(other)
                 if -1 <= gap <= 1 and (less, same, more)[gap + 1] == 1:
                     yield i, j
-            j += 1
-            if less > 1 and same > 1 and more > 1:
-                while j < len(words) and shared[j] >= depth:
-                    j += 1
+                j += 1
 
 
 def near_words(counts: DataFrame) -> DataFrame:
