@@ -28,11 +28,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tgraph.llm.tables import id_and_text, table
+from tgraph.llm.tables import id_and_text, release_memory, table
 
 VOCABULARY = "word_bpe_49k.json"
 SHORT_WORD = 64
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 #: Words that are encoded together.
 ROWS = 4096
 #: Texts of these characters are in normal form C, and Python's letter classes are the vocabulary's.
@@ -214,6 +214,7 @@ def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
                 [batch["doc_id"], pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.string())],
                 ["doc_id", "ids", "decoded"])
         codec.forget()
+        release_memory()
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
@@ -237,6 +238,7 @@ def encoding_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
         codec.forget()
+        release_memory()
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 

@@ -24,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tgraph.llm.tables import id_and_text, small_side, table
-from tgraph.session import materialize
+from tgraph.llm.tables import id_and_text, release_memory, small_side, table
+from tgraph.session import discard, materialize
 
 ORDER = 5
 BLOCK_BYTES = 16 << 20
 #: A task sums n-grams of a language until it holds so many.
-HELD_GRAMS = 2_000_000
+HELD_GRAMS = 1_000_000
 #: One trusted document in so many is kept from training, to measure what perplexity is usual.
 HELD_OUT = 5
 UPPER_QUANTILE = 0.95
@@ -84,28 +84,32 @@ def gram_counts(texts: DataFrame) -> DataFrame:
                         yield emit(lang)
         for lang in list(sums):
             yield emit(lang)
+        release_memory()
 
     return (texts.select("lang", "text", "training").mapInArrow(run, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
-def with_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
+def with_probabilities(counts: DataFrame, order: int = ORDER, written: list[DataFrame] | None = None) -> DataFrame:
     """``lang, gram, p``: the model's probability of the last byte of ``gram`` after those before it.
 
     ``counts`` has ``lang, gram, n`` with ``n`` zero for n-grams that are only asked for. Below the
     highest order an n-gram counts as often as different bytes precede it. A language without any
-    counts gives every byte the same probability.
+    counts gives every byte the same probability. The rows of lower orders are written to files,
+    which are added to ``written``.
     """
+    written = [] if written is None else written
     n = lambda k: F.count_if(F.col("n") == k).cast("double")
     share = lambda a, b: F.when(b > 0, a / b).otherwise(0.0)
     y = share(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
-    discounts = counts.groupBy("lang").agg(*(n(k).alias(f"n{k}") for k in (1, 2, 3, 4))).select("lang", *(
+    discounts = materialize(counts.groupBy("lang").agg(*(n(k).alias(f"n{k}") for k in (1, 2, 3, 4))).select("lang", *(
         F.greatest(F.lit(0.05), F.least(F.lit(k - 0.05), k - (k + 1) * y * share(F.col(f"n{k + 1}"), F.col(f"n{k}")))).alias(f"d{k}")
-        for k in (1, 2, 3)))
+        for k in (1, 2, 3))), "discounts")
+    written.append(discounts)
     discount = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
     same_context = Window.partitionBy("lang", F.shiftright("gram", 8))  # at most 256 rows each
     total, cut = (F.sum(c).over(same_context) for c in (F.col("n"), discount))
-    own = counts.join(discounts, "lang").select(
+    own = counts.join(small_side(discounts), "lang").select(
         "lang", "gram", F.when(total > 0, (F.col("n") - discount) / total).otherwise(0.0).alias("p"),
         F.when(total > 0, cut / total).otherwise(1.0).alias("left_over"))
     if order == 1:
@@ -113,7 +117,8 @@ def with_probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
     shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
     below = materialize(counts.groupBy("lang", shorter.alias("shorter")).agg(F.count_if(F.col("n") > 0).alias("n"))
                         .withColumnRenamed("shorter", "gram"), "gram-counts")
-    lower = with_probabilities(below, order - 1).select("lang", F.col("gram").alias("shorter"), F.col("p").alias("lower_p"))
+    written.append(below)
+    lower = with_probabilities(below, order - 1, written).select("lang", F.col("gram").alias("shorter"), F.col("p").alias("lower_p"))
     return own.withColumn("shorter", shorter).join(lower, ["lang", "shorter"]).select(
         "lang", "gram", (F.col("p") + F.col("left_over") * F.col("lower_p")).alias("p"))
 
@@ -124,8 +129,9 @@ def surprise(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     ``docs`` has ``doc_id, lang, text, training`` without nulls; the model learns where ``training`` is true.
     """
-    counts = materialize(gram_counts(docs), "gram-counts")
-    model = materialize(with_probabilities(counts).select("lang", "gram", F.log("p").alias("log_p")), "gram-model")
+    written = [counts := materialize(gram_counts(docs), "gram-counts")]
+    model = materialize(with_probabilities(counts, written=written).select("lang", "gram", F.log("p").alias("log_p")), "gram-model")
+    discard(*written)
 
     sizes = docs.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()
     blocks = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], r["bytes"] // BLOCK_BYTES + 1))) if sizes else F.create_map()
@@ -137,6 +143,7 @@ def surprise(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         for at in range(0, batch.num_rows, 500):
             grams = np.unique(np.concatenate([grams, *(np.unique(byte_grams(t.as_py())) for t in batch["text"].slice(at, 500))]))
         lang, number = (k.as_py() for k in key)
+        release_memory()
         return pa.table({"lang": pa.array([lang] * len(grams), pa.string()), "block": pa.array([number] * len(grams), pa.int32()), "gram": grams})
 
     def score(batch: pa.Table, answers: pa.Table) -> pa.Table:
@@ -148,12 +155,15 @@ def surprise(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             found, counts = np.unique(byte_grams(text.as_py()), return_counts=True)
             lengths.append(total := int(counts.sum()))
             means.append(float(-(log_p[np.searchsorted(grams, found)] @ counts) / total) if total else 0.0)
+        release_memory()
         return pa.table({"doc_id": batch["doc_id"], "lang": batch["lang"], "n_bytes": pa.array(lengths, pa.int64()), "surprise": pa.array(means, pa.float64()),
                          **{c: batch[c] for c in keep}})
 
     answers = dealt.applyInArrow(ask, "lang string, block int, gram long").join(model, ["lang", "gram"])
     schema = ", ".join(["doc_id long, lang string, n_bytes long, surprise double", *(f"`{c}` {t}" for c, t in docs.select(*keep).dtypes)])
-    return dealt.cogroup(answers.groupBy("lang", "block")).applyInArrow(score, schema)
+    scored = materialize(dealt.cogroup(answers.groupBy("lang", "block")).applyInArrow(score, schema), "surprise")
+    discard(model)
+    return scored
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -168,13 +178,13 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, keep: Sequence[str] =
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     training = small_side(known.where(~held_out).withColumn("trained", F.lit(True)))
-    scored = materialize(surprise(texts.join(training, "doc_id", "left").withColumn("training", F.coalesce("trained", F.lit(False))), keep), "surprise")
+    scored = surprise(texts.join(training, "doc_id", "left").withColumn("training", F.coalesce("trained", F.lit(False))), keep)
 
     usual = (scored.join(known.where(held_out), "doc_id", "left_semi").where("n_bytes > 0").groupBy("lang")
              .agg(F.percentile_approx("surprise", F.array(F.lit(0.5), F.lit(UPPER_QUANTILE))).alias("q"))
              .select("lang", F.col("q")[0].alias("middle"), (F.col("q")[0] + FENCE * (F.col("q")[1] - F.col("q")[0])).alias("fence")))
     evident = (F.col("surprise") * F.col("n_bytes") + F.col("middle") * USUAL_BYTES) / (F.col("n_bytes") + USUAL_BYTES)
-    return scored.join(usual, "lang", "left").select(
+    return scored.join(small_side(materialize(usual, "usual")), "lang", "left").select(
         "doc_id", "lang", F.exp("surprise").alias("perplexity"), F.exp("fence").alias("limit"),
         F.coalesce((F.col("n_bytes") > 0) & (evident > F.col("fence")), F.lit(False)).alias("rejected"), *keep)
 

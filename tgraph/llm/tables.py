@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,3 +41,12 @@ def small_side(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
     """Rows of an id and at most a flag, marked for broadcast if there are no more than ``most`` of
     them (some 30 MB). A join with more is left to Spark, with the same result."""
     return F.broadcast(ids) if ids.limit(most + 1).count() <= most else ids
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task. Python workers live on for later tasks,
+    beside which what they hold back would count."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
