@@ -36,10 +36,10 @@ def brute_force(rows):
     return sorted((d, len(s), first[g], d == first[g]) for (d, _), s, g in zip(rows, sets, group))
 
 
-@pytest.mark.parametrize("bucket,turns", [(64, 4), (4, 1)])
-def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, bucket, turns):
-    monkeypatch.setattr(near_copies, "BUCKET", bucket)  # 4 sends the passage's buckets to the rare shingles
-    monkeypatch.setattr(near_copies, "TURNS", turns)
+@pytest.mark.parametrize("bucket,block", [(64, 200_000), (4, 200_000), (2, 1500)])
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, bucket, block):
+    monkeypatch.setattr(near_copies, "BUCKET", bucket)  # small limits make large buckets of several blocks
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
     rows = [(100 - i, t) for i, t in enumerate(texts())]
     docs = spark.createDataFrame([(d, t, "x", 1) for d, t in rows], SCHEMA)
     assert sorted(map(tuple, near_copies.near_copy_groups(docs).collect())) == brute_force(rows)

@@ -11,11 +11,11 @@ sets are one node, so copies cost no more than one document. Then links are look
 
 1. Every node is compared with one other, the first one of a bucket it lies in. This joins large groups
    of near copies at the cost of one comparison each. Nodes of large buckets that hold several groups
-   take a few more ``TURNS``, in other orders.
+   take more turns, in other orders, as long as most comparisons find a link.
 2. Buckets whose nodes all lie in one group by now can add nothing. In the others, nodes of different
-   groups are compared. Buckets of more than ``BUCKET`` nodes, which frequent passages fill, are dealt
-   out anew: at 85 % similarity, two documents share one of the rarest 15 % of their shingles, whatever
-   the rest, and rare shingles make small buckets. This way is exact, and drops nothing.
+   groups are compared: pair by pair in small buckets; in those of more than ``BUCKET`` nodes, which frequent
+   passages fill, block by block. There a matrix product counts the shingles that each two nodes share,
+   and only as many links as join a group leave the task. No bucket is capped.
 
 Each link is confirmed on the full sets, and linked nodes form groups.
 """
@@ -43,7 +43,9 @@ BANDS = 32
 BAND_PLACES = 4
 PLACES = BANDS * BAND_PLACES
 BUCKET = 64
-TURNS = 4
+#: Nodes of a large bucket are compared in blocks of so many shingles; each node counts as ``NODE`` more.
+BLOCK_SHINGLES = 200_000
+NODE = 100
 #: Two documents at the limit share 17 bands on average, and fewer than this once in 10^9 pairs.
 SHARED_BANDS = 2
 #: So many shingles are ranked at a time.
@@ -174,26 +176,59 @@ def pairs_between_groups(rows: DataFrame, shared: int = 1) -> DataFrame:
     return pairs.groupBy("a", "b").count().where(F.col("count") >= shared).select("a", "b")
 
 
-def rare_shingles(nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """``node, n_shingles, key``: of each node the rarest shingles, so many that two similar nodes share one."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                sets = [shingle_set(t.as_py()) for t in batch["text"]]
-                sizes = np.array([len(s) for s in sets])
-                columns = np.repeat(batch["row_key"].to_numpy(), sizes), np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "n_shingles", "key"])
-
-    texts = rows.select("row_key", "text").join(nodes.select(F.col("node").alias("row_key")).distinct(), "row_key")
-    all_keys = materialize(texts.mapInArrow(run, "node long, n_shingles long, key long"), "shingles")
-    ranked = all_keys.join(all_keys.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1"), "key")
-    # Shingles of no other node come first in the order and take up places, but can't be shared.
-    alone = F.col("n_shingles") - F.count("*").over(Window.partitionBy("node"))
-    place = alone + F.row_number().over(Window.partitionBy("node").orderBy("uses", "key"))
-    needed = F.col("n_shingles") - F.ceil(F.col("n_shingles") * SIMILARITY / 100) + 1
-    return ranked.withColumn("place", place).where(F.col("place") <= needed).select("node", "n_shingles", "key")
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two of the sets share."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[codes] > 1
+    owners, codes = owners[shared], (np.cumsum(uses > 1) - 1)[codes[shared]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int((uses > 1).sum()), 4096):
+        part = (codes >= first) & (codes < first + 4096)
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owners[part], codes[part] - first] = 1
+        common += has @ has.T
+    return common
+
+
+def block_links(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join all similar nodes of each bucket. ``texts`` has the text of each ``row_key``."""
+    by_size = Window.partitionBy("key").orderBy("n_shingles", "node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block = F.floor(F.sum(F.col("n_shingles") + NODE).over(by_size) / BLOCK_SHINGLES).cast("int")
+    placed = rows.select("key", "node", "n_shingles", block.alias("block"))
+    last = placed.groupBy("key").agg(F.max("block").alias("last"))
+    other = F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other")
+    dealt = (placed.join(last, "key").select("*", other).where((F.col("last") == 0) | (F.col("block") != F.col("other")))
+             .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), F.col("node").alias("row_key")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes = table["row_key"].to_numpy()
+        sets = [shingle_set(t.as_py()) for t in table["text"]]
+        sizes = np.array([len(s) for s in sets], np.float64)
+        common = common_shingles(sets)
+        found = [np.empty((2, 0), np.int64)]
+        for i in range(len(sets)):
+            near = np.flatnonzero((100 + SIMILARITY) * common[i, :i].astype(np.float64) >= SIMILARITY * (sizes[i] + sizes[:i]))
+            found.append(np.stack([np.full(len(near), i), near]))
+        first, joined = chains(*np.concatenate(found, axis=1), len(sets))
+        return pa.table({"a": nodes[first], "b": nodes[joined]})
+
+    links = dealt.join(texts, "row_key").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+    return materialize(links.distinct(), "block-links")
+
+
+def chains(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links from the first place of each group to its others; links ``a, b`` between ``size`` places make the groups."""
+    label = np.arange(size)
+    while len(a):
+        low, before = np.minimum(label[a], label[b]), label.copy()
+        np.minimum.at(label, label[a], low)
+        np.minimum.at(label, label[b], low)
+        label = label[label]
+        if (label == before).all():
+            break
+    joined = np.flatnonzero(label != np.arange(size))
+    return label[joined], joined
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -214,20 +249,21 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     nothing = spark.range(0)
     links, roots = nothing.select(F.col("id").alias("a"), F.col("id").alias("b")), nothing.select(F.col("id").alias("node"), F.col("id").alias("root"))
     left = materialize(unsettled(buckets, roots), "unsettled")
-    for turn in range(TURNS):
+    turn, worth_it = 0, True
+    while worth_it:
         crowded = left.where(F.col("members") > BUCKET) if turn else left
-        if crowded.isEmpty():
-            break
-        links = links.union(confirmed(first_of_buckets(crowded, turn), rows))
+        proposals = materialize(first_of_buckets(crowded, turn), "proposals")
+        found = confirmed(proposals, rows)
+        worth_it = 2 * found.count() > proposals.count()
+        links, turn = links.union(found), turn + 1
         roots = materialize(components(links), "roots")
-        discard(left)
+        discard(left, proposals)
         left = materialize(unsettled(buckets, roots), "unsettled")
 
-    pairs = pairs_between_groups(left.where(F.col("members") <= BUCKET), SHARED_BANDS)
-    large = left.where(F.col("members") > BUCKET).select("node").distinct()
+    links = links.union(confirmed(pairs_between_groups(left.where(F.col("members") <= BUCKET), SHARED_BANDS), rows))
+    large = left.where(F.col("members") > BUCKET)
     if not large.isEmpty():
-        pairs = pairs.union(pairs_between_groups(unsettled(rare_shingles(large, rows), roots))).distinct()
-    links = links.union(confirmed(pairs, rows))
+        links = links.union(block_links(large, rows.select("row_key", "text")))
 
     named = classes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = named.join(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("digest", "component_id")
