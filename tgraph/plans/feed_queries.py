@@ -16,7 +16,9 @@ from tgraph.operators import static_graph as SG
 from tgraph.plans.io import output_dir, table, write_table
 from tgraph.plans.static_queries import static_edges
 from tgraph.sources.static import canonical_static_edges, graph_vertices
+from tgraph.streaming import communities as comm
 from tgraph.streaming import feed_stream as FS
+from tgraph.streaming import growth
 from tgraph.streaming import incremental as inc
 
 G_SQL = """SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM graph_edges
@@ -202,6 +204,22 @@ def incremental_drift_report(spark: SparkSession, data_dir: str, state_dir: str
                                        "full_wcc double").withColumn("drift", F.col("full_wcc") - F.col("incremental_wcc"))
 
 
+def feed_growth_by_day(spark: SparkSession, data_dir: str, state_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """Stream the feed over the static graph; what each day added, and all triangles and the clustering at its end."""
+    root = output_dir(spark, state_dir, "feed-state")
+    last = FS.run_feed_by_arrival(spark, _feed(spark, data_dir), static_edges(spark, data_dir), root, batches, after_batch=growth.log_batch)
+    return growth.growth_by_day(spark, root, last)
+
+
+def community_changes_by_week(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the feed week by week; the known vertices that changed their community in each week."""
+    root = output_dir(spark, state_dir, "feed-state")
+    last = FS.run_feed_by_arrival(spark, _feed(spark, data_dir), static_edges(spark, data_dir), root, None,
+                                  communities=True, after_batch=comm.log_label_changes)
+    changes = spark.read.schema("week date, vertex long, old_c_id long, new_c_id long, batch long").parquet(f"{root}/label-changes")
+    return changes.where(F.col("batch") <= last).drop("batch")
+
+
 def feed_late_arrivals(spark: SparkSession, data_dir: str, delay_s: int = 600) -> DataFrame:
     """Per hour of event time: feed rows, those that come later than a watermark of ``delay_s``
     seconds allows, and the smallest delay that would let all of them in.
