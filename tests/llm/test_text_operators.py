@@ -168,6 +168,8 @@ def test_languages_of_unseen_texts(spark, docs):
     assert [odd[i]["lang_pred"] for i in (0, 1, 2)] == ["und"] * 3 and odd[6]["rejected"]
     nothing = language_id.fit_languages(spark.createDataFrame([], schema))
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
+    numerals = spark.createDataFrame([(1, "½ Ⅷ ② 7²"), (2, "½ the of and")], "doc_id long, text string")
+    assert [r["lang_pred"] == "und" for r in language_id.identify_languages(numerals, model).orderBy("doc_id").collect()] == [True, False]
 
 
 @pytest.mark.parametrize("missing", [*LANGUAGES])

@@ -13,7 +13,6 @@ repeats one word is as hard to tell as that word alone.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -43,7 +42,6 @@ ENOUGH = 10
 SIZES = 14
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Bytes as the vectors see them: letters in lower case, other ASCII characters as a space.
 FOLDED = np.array([b | 32 if chr(b).isalpha() or b >= 128 else 32 for b in range(128)] + [*range(128, 256)], np.uint32)
 
@@ -119,7 +117,7 @@ class LanguageModel:
         best = np.argmax(cosines, axis=1)
         scores = cosines[np.arange(len(texts)), best].clip(0, 1)
         refused = scores < self.floors[best, size_class(counts)]
-        return [(self.languages[i], float(s), bool(r)) if LETTER.search(t) else (UNKNOWN, 0.0, True)
+        return [(self.languages[i], float(s), bool(r)) if any(map(str.isalpha, t)) else (UNKNOWN, 0.0, True)
                 for t, i, s, r in zip(texts, best, scores, refused)]
 
 
