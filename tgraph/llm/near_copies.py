@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tgraph.llm.components import components
 from tgraph.llm.near_duplicates import shingle_hashes
-from tgraph.llm.tables import table, with_row_key
+from tgraph.llm.tables import small_side, table, with_row_key
 from tgraph.operators import skew
 from tgraph.session import discard, materialize
 
@@ -125,12 +125,17 @@ def sketches(rows: DataFrame) -> DataFrame:
         run, "row_key long, doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
+def texts_of(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """``row_key, text`` of the rows whose key is in ``keys``."""
+    wanted = materialize(keys.distinct(), "keys")
+    return materialize(rows.select("row_key", "text").join(small_side(wanted), "row_key", "left_semi"), "texts")
+
+
 def confirmed(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of row keys whose full sets are similar enough. A row that is part of very many
     pairs is spread over as many tasks as they ask for."""
     pairs = materialize(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")).distinct()
-    texts = materialize(rows.select("row_key", "text").join(wanted, "row_key"), "texts")
+    texts = texts_of(pairs.select(F.col("a").alias("row_key")).union(pairs.select("b")), rows)
     hubs = materialize(skew.hubs(pairs.groupBy("b").count(), "b", "count", 1000), "hubs")
     joined = pairs.join(texts.withColumnsRenamed({"row_key": "a", "text": "text_a"}), "a")
     joined = skew.lookup(joined, "b", texts.withColumnRenamed("text", "text_b"), "row_key", hub_ids=hubs)
@@ -249,21 +254,22 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     nothing = spark.range(0)
     links, roots = nothing.select(F.col("id").alias("a"), F.col("id").alias("b")), nothing.select(F.col("id").alias("node"), F.col("id").alias("root"))
     left = materialize(unsettled(buckets, roots), "unsettled")
+    texts = texts_of(left.select(F.col("node").alias("row_key")), rows)  # no other text is needed from here on
     turn, worth_it = 0, True
     while worth_it:
         crowded = left.where(F.col("members") > BUCKET) if turn else left
         proposals = materialize(first_of_buckets(crowded, turn), "proposals")
-        found = confirmed(proposals, rows)
+        found = confirmed(proposals, texts)
         worth_it = 2 * found.count() > proposals.count()
         links, turn = links.union(found), turn + 1
         roots = materialize(components(links), "roots")
         discard(left, proposals)
         left = materialize(unsettled(buckets, roots), "unsettled")
 
-    links = links.union(confirmed(pairs_between_groups(left.where(F.col("members") <= BUCKET), SHARED_BANDS), rows))
+    links = links.union(confirmed(pairs_between_groups(left.where(F.col("members") <= BUCKET), SHARED_BANDS), texts))
     large = left.where(F.col("members") > BUCKET)
     if not large.isEmpty():
-        links = links.union(block_links(large, rows.select("row_key", "text")))
+        links = links.union(block_links(large, texts_of(large.select(F.col("node").alias("row_key")), texts)))
 
     named = classes.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = named.join(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("digest", "component_id")
