@@ -268,6 +268,18 @@ def insertion_gains(g: PreparedGraph, st: PartitionState) -> DataFrame:
     return cand.select("vertex", F.col("cand").alias("c_id"), F.col("d_in_c").alias("d_in"), "d_out", "gain", "cr")
 
 
+def insertion_stats(g: PreparedGraph, st: PartitionState) -> DataFrame:
+    """vertex, c_id (of a neighbour, not its own) and the community's r, a, b, d as they would
+    stand if this vertex alone joined it."""
+    cand = st.vcd.where(~F.col("own")).select("vertex", "c_id", "edges")
+    cand = skew.lookup(cand, "vertex", g.vdata.select("vertex", "vt"), "vertex", hub_ids=g.hub_ids)
+    cand = _by_community(cand, "c_id", st, {"r": "old_r", "a": "old_a", "b": "old_b"})
+    # edges between the vertex and the community turn from boundary into inner edges
+    grown = cand.select("vertex", "c_id", (F.col("old_r") + 1).alias("r"), (F.col("old_a") + F.col("edges")).alias("a"),
+                        (F.col("old_b") + F.col("vt") - 2 * F.col("edges")).alias("b"))
+    return grown.withColumn("d", wf.density("r", "a"))
+
+
 def best_movement(g: PreparedGraph, labels: DataFrame, st: PartitionState | None = None) -> DataFrame:
     """One simultaneous move step on fixed stats. Columns: vertex, old_c, c_id (new label),
     move (REMOVE / TRANSFER / STAY), wcc_r, wcc_t, best_c.

@@ -189,6 +189,13 @@ def _seeded(spark, data_dir):
     return g, C.initial_partition(g)
 
 
+def community_insertion_stats(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    """Size and edges of each community next to a vertex, as they would stand if the vertex joined it. ``labels``
+    (``vertex, c_id``) default to the seeded partition."""
+    g = prepared(spark, data_dir)
+    return C.insertion_stats(g, C.partition_state(g, C.initial_partition(g) if labels is None else labels))
+
+
 def initial_partition_wcc(spark: SparkSession, data_dir: str) -> DataFrame:
     g, labels = _seeded(spark, data_dir)
     st = C.partition_state(g, labels)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tgraph.operators import community as C
 from tgraph.operators import static_graph as SG
+from tgraph.operators.holdout import holdout_report
 from tgraph.plans.io import output_dir, table, write_table
 from tgraph.plans.static_queries import static_edges
+from tgraph.session import materialize
 from tgraph.sources.static import canonical_static_edges, graph_vertices
 from tgraph.streaming import communities as comm
 from tgraph.streaming import feed_stream as FS
@@ -122,6 +124,15 @@ def merged_graph_wcc(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "vertices bigint, global_cc double, communities bigint, wcc double")
 
 
+def community_holdout_report(spark: SparkSession, data_dir: str, max_retries: int = 5, threshold: float = 0.01) -> DataFrame:
+    """Judge the communities of the static graph by the links that the feed brought later."""
+    g = SG.prepare_graph(static_edges(spark, data_dir))
+    found = C.refine(g, C.initial_partition(g), max_retries=max_retries, threshold=threshold)
+    labels = materialize(C.with_singletons(g.vertices, found.labels), "labels")
+    later = canonical_static_edges(_feed(spark, data_dir).select("src", "dst"))
+    return holdout_report(labels, later.join(g.edges, ["a", "b"], "left_anti"))
+
+
 # ---------------------------------------------------------------- streaming jobs
 
 FEED_BATCHES = 2

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tgraph.operators import cores
 from tgraph.operators import static_graph as SG
 from tgraph.plans.io import table
 from tgraph.sources import static as S
@@ -141,3 +142,8 @@ t AS (SELECT id, min(title) AS title FROM vertex_titles GROUP BY id)
 SELECT g.a, g.b, ta.title AS a_title, tb.title AS b_title
 FROM g JOIN s sa ON g.a = sa.v JOIN s sb ON g.b = sb.v
 LEFT JOIN t ta ON ta.id = g.a LEFT JOIN t tb ON tb.id = g.b"""
+
+
+def dense_core_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each edge, the densest core of mutually supporting triangles that it belongs to."""
+    return cores.core_levels(static_edges(spark, data_dir))
