@@ -5,6 +5,7 @@ of an operator's own.
 """
 
 import re
+import time
 import zlib
 
 import numpy as np
@@ -273,3 +274,38 @@ def test_neighbours_against_brute_force(spark):
         hits += len({*wanted} & {i for i, _ in got})
     assert hits >= 0.9 * 10 * len(found)
     assert found[100] == [(i, 0.0) for i in range(101, 111)]
+
+
+@pytest.mark.parametrize("offset", [0, 1000])
+def test_neighbours_far_from_the_origin_and_repeated_rows(spark, offset):
+    vectors = (np.random.default_rng(7).normal(size=(600, 16)) + offset).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] * 2
+    points = nearest_neighbours.usable_vectors(spark.createDataFrame(rows, "id long, v array<float>"), "id", "v")
+    found = {}
+    for r in nearest_neighbours.search(nearest_neighbours.build_index(points, 11), points.where("vec_id % 20 = 0")).collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    hits = 0
+    for q, got in found.items():
+        far = np.square(vectors.astype(float) - vectors[q].astype(float)).sum(axis=1)
+        assert len({*got}) == len(got) == 10
+        hits += len({*got} & {int(i) for i in np.argsort(far)[1:11]})
+    assert len(found) == 30 and hits >= 0.9 * 300
+
+
+def test_neighbours_of_no_vectors(spark):
+    none = nearest_neighbours.usable_vectors(spark.createDataFrame([], "id long, v array<float>"), "id", "v")
+    assert nearest_neighbours.search(nearest_neighbours.build_index(none, 11), none).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<div a ", "<b>x, y. ", "<a b=\"c>x", "<!x ", "<li><b>x ", "<table><td>x "])
+def test_malformed_pages_take_no_longer_than_others(part):
+    started = time.process_time()
+    html_text.article_text("<p>First, some text.</p>" + part * (500_000 // len(part)))
+    assert time.process_time() - started < 20
+
+
+def test_pages_without_end_tags(spark):
+    pages = [(1, "u", "<body><div id=menu><a>Home</a></div><div><p>One, two.<p>Three &amp; four.<ul><li>five, <li>six.</ul>"), (2, None, None), (3, "u", "<p>Cut off, here <a href='x")]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in sorted(found)] == ["One, two. Three & four. five, six.", "", "Cut off, here"]
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

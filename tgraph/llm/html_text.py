@@ -10,9 +10,12 @@ forms, comments and the like).
 
 from __future__ import annotations
 
+import math
 import re
 import statistics
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tgraph.llm.tables import table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A tag that is never closed runs to the end of the page, as in browsers, so no part is read twice.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -46,12 +50,29 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset(["article", "main"])
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element of a page, or the page itself. What its nodes ask for is passed down from its parent, so that
+    deeply nested pages cost no more than flat ones."""
+
+    tag: str
+    parent: Element | None
+    number: int
+    path: int
+    article: Element | None
+    linked: bool = False
+    in_header: bool = False
+    in_heading: bool = False
+    last: float = math.inf  # number of the last element inside, once it is closed
+
+    def holds(self, other: Element) -> bool:
+        return self.number <= other.number <= self.last
+
+
 class Node(NamedTuple):
     text: str
     block: int
-    path: tuple[str, ...]
-    elements: tuple[int, ...]
-    linked: bool
+    element: Element
 
 
 def is_beside(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -66,21 +87,27 @@ def is_beside(tag: str, attributes: str, inside_article: bool) -> bool:
 def text_nodes(html: str) -> Iterator[Node]:
     """The text nodes outside of parts that are never article text, in page order. Nodes of one
     block share its number."""
-    tags: list[str] = []
-    ids: list[int] = []
+    page = Element("", None, 0, 0, None)
+    stack, opened, paths = [page], Counter(), {}
     skipped, block, count, at = 0, 0, 0, 0
 
-    def close(depth: int) -> None:
+    def close(tag: str) -> None:
+        """End the innermost element of this tag and all that it holds."""
         nonlocal skipped
-        del tags[depth:], ids[depth:]
-        if depth < skipped:
+        while True:
+            element = stack.pop()
+            element.last = count
+            opened[element.tag] -= 1
+            if element.tag == tag:
+                break
+        if len(stack) <= skipped:
             skipped = 0
 
     while True:
         found = TAG.search(html, at)
         text = html[at:found.start() if found else len(html)]
         if text and not skipped:
-            yield Node(unescape(text), block, tuple(tags), tuple(ids), "a" in tags)
+            yield Node(unescape(text), block, stack[-1])
         if not found:
             return
         at = found.end()
@@ -90,42 +117,45 @@ def text_nodes(html: str) -> Iterator[Node]:
         if tag not in INLINE and tag != "br":
             block += 1
         if tag == "br" and not skipped:
-            yield Node(" ", block, tuple(tags), tuple(ids), False)
+            yield Node(" ", block, stack[-1])
         if found[1]:
-            if tag in tags:
-                close(len(tags) - 1 - tags[::-1].index(tag))
+            if opened[tag]:
+                close(tag)
             continue
         if tag in VOID or found[3].endswith("/") and tag not in RAW:
             continue
-        if tag not in INLINE and "p" in tags:
-            close(tags.index("p"))
-        if tag in CLOSED_BY_ITSELF:
-            for depth in range(len(tags) - 1, -1, -1):
-                if tags[depth] in CLOSED_BY_ITSELF[tag]:
-                    break
-                if tags[depth] == tag or {tag, tags[depth]} in ({"dt", "dd"}, {"td", "th"}):
-                    close(depth)
-                    break
+        while tag not in INLINE and opened["p"]:
+            close("p")
+        ended = {tag} | next((pair for pair in ({"dt", "dd"}, {"td", "th"}) if tag in pair), set())
+        if tag in CLOSED_BY_ITSELF and any(opened[t] for t in ended):
+            near = next((e.tag for e in reversed(stack) if e.tag in ended or e.tag in CLOSED_BY_ITSELF[tag]), "")
+            if near in ended:
+                close(near)
         count += 1
-        tags.append(tag)
-        ids.append(count)
-        if not skipped and is_beside(tag, found[3], not ARTICLE.isdisjoint(tags)):
-            skipped = len(tags)
+        parent = stack[-1]
+        element = Element(tag, parent, count, paths.setdefault((parent.path, tag), len(paths) + 1), parent.article, parent.linked or tag == "a",
+                          parent.in_header or tag == "header", parent.in_heading or tag in HEADINGS)
+        if tag in ARTICLE and not parent.article:
+            element.article = element
+        stack.append(element)
+        opened[tag] += 1
+        if not skipped and is_beside(tag, found[3], element.article is not None):
+            skipped = len(stack) - 1
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.start() if end else len(html)
 
 
-def content_paths(nodes: list[Node]) -> set[tuple[str, ...]]:
+def content_paths(nodes: list[Node]) -> set[int]:
     """Paths whose smoothed text length times punctuation per node is above the threshold, the
     standard deviation over all paths."""
-    sums: dict[tuple[str, ...], list[int]] = {}
+    sums: dict[int, list[int]] = {}
     for node in nodes:
-        one = sums.setdefault(node.path, [0, 0, 0])
+        one = sums.setdefault(node.element.path, [0, 0, 0])
         size = len(node.text.strip())
         one[0] += bool(size)
-        one[1] += 0 if node.linked else size
-        one[2] += 0 if node.linked else len(PUNCTUATION.findall(node.text))
+        one[1] += 0 if node.element.linked else size
+        one[2] += 0 if node.element.linked else len(PUNCTUATION.findall(node.text))
     paths = [p for p, one in sums.items() if one[0]]
     ratios = [(sums[p][1] / sums[p][0], (1 + sums[p][2]) / sums[p][0]) for p in paths]
     smooth = [[(2 * r[k] + ratios[max(i - 1, 0)][k] + ratios[min(i + 1, len(ratios) - 1)][k]) / 4 for k in (0, 1)] for i, r in enumerate(ratios)]
@@ -136,37 +166,29 @@ def content_paths(nodes: list[Node]) -> set[tuple[str, ...]]:
 
 def article_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, white space inside a block as one space,
-    joined by one space. Null, empty and text-free pages give an empty text."""
+    joined by one space. Null, empty and text-free pages give an empty text. Time and memory grow with the page's
+    length alone, also if its tags, quotes or elements are never closed."""
     nodes = list(text_nodes(html or ""))
     chosen = content_paths(nodes)
-    core = [n for n in nodes if n.path in chosen and n.text.strip()]
+    core = [n.element for n in nodes if n.element.path in chosen and n.text.strip()]
     if not core:
         return ""
-    within = [n for n in core if not ARTICLE.isdisjoint(n.path)]
-    if within:
-        roots = {n.elements[next(i for i, tag in enumerate(n.path) if tag in ARTICLE)] for n in within}
-        kept = [n for n in nodes if not roots.isdisjoint(n.elements)]
+    articles = {id(e.article) for e in core if e.article}
+    if articles:
+        kept = [n for n in nodes if n.element.article and id(n.element.article) in articles]
     else:
-        shared = min(len([*_common(core[0].elements, n.elements)]) for n in core)
-        while shared and core[0].path[shared - 1] in INLINE | HEADINGS | {"p", "li", "td", "th", "blockquote", "pre"}:
-            shared -= 1
-        root = core[0].elements[:shared]
-        plain = {n.block for n in nodes if not n.linked and n.text.strip()}
-        kept = [n for n in nodes if n.elements[:shared] == root and n.block in plain]
+        root = core[0]  # the innermost element around the first and the last one holds all between them
+        while not root.holds(core[-1]) or root.tag in INLINE | HEADINGS | {"p", "li", "td", "th", "blockquote", "pre"}:
+            root = root.parent
+        plain = {n.block for n in nodes if not n.element.linked and n.text.strip()}
+        kept = [n for n in nodes if root.holds(n.element) and n.block in plain]
     blocks: dict[int, list[str]] = {}
     for n in kept:
-        if "header" not in n.path or not HEADINGS.isdisjoint(n.path):
+        if not n.element.in_header or n.element.in_heading:
             blocks.setdefault(n.block, []).append(n.text)
     return " ".join(" ".join("".join(b) for b in blocks.values()).split())
 
 
-def _common(a: tuple[int, ...], b: tuple[int, ...]) -> Iterator[int]:
-    for x, y in zip(a, b):
-        if x != y:
-            return
-        yield x
-
-
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page, from its whole ``html``. ``text`` is never
     null; repeated rows are extracted each and an empty table gives no rows."""

@@ -8,6 +8,9 @@ long edges in all directions, along which a beam search reaches the nearest vect
 Equal vectors are one node that carries the smallest ids of its copies; more copies than are asked
 for can never be among the nearest, so a vector that fills a third of the table costs one node.
 Queries come in blocks, and each pair of block and shard is searched in a task of its own.
+
+Graphs are built and searched on vectors relative to the middle of their shard, so single precision tells
+near vectors apart wherever they lie. The distances returned are those of the vectors as given, in double precision.
 """
 
 from __future__ import annotations
@@ -22,7 +25,9 @@ from tgraph.session import materialize
 
 NEIGHBOURS = 10
 SHARD_VECTORS = 4000
-BLOCK_QUERIES = 2000
+#: Every shard is sent once to each block of so many queries, which are then searched ``SEARCHED`` at a time.
+BLOCK_QUERIES = 20_000
+SEARCHED = 2000
 DEGREE = 32
 BUILD_BEAM = 48
 BEAM = 160
@@ -114,6 +119,10 @@ def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
     return edges, start
 
 
+def centred(vectors: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    return (vectors - middle).astype(np.float32)
+
+
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``vec_id, vector array<float>`` of the rows that can be compared: not null, not zero, and
     without null or non-finite components."""
@@ -124,16 +133,16 @@ def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Da
 
 def build_index(points: DataFrame, copies: int) -> DataFrame:
     """The graphs of all shards: ``size, shard, start, node, vector, ids, edges``. ``points`` comes
-    from ``usable_vectors``; of equal vectors the ``copies`` smallest ids are kept."""
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    from ``usable_vectors``; of equal vectors the ``copies`` smallest ids are kept, and repeated rows count once."""
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     distinct = materialize(points.withColumn("place", place).where(F.col("place") <= copies)
-                           .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
+                           .groupBy("vector").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")), "vectors")
     shards = distinct.count() // SHARD_VECTORS + 1
     schema = "size int, shard long, start int, node int, vector array<float>, ids array<long>, edges array<int>"
 
     def link(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        vectors = np.stack(group["vector"].to_numpy()).astype(np.float32)
-        edges, start = build_graph(vectors)
+        vectors = np.stack(group["vector"].to_numpy())
+        edges, start = build_graph(centred(vectors, vectors.mean(axis=0, dtype=np.float64)))
         size, shard = (k.as_py() for k in key)
         n = len(vectors)
         return pa.table({"size": pa.array([size] * n, pa.int32()), "shard": pa.array([shard] * n, pa.int64()), "start": pa.array([start] * n, pa.int32()),
@@ -146,7 +155,9 @@ def build_index(points: DataFrame, copies: int) -> DataFrame:
 
 def search(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest found for each query but itself, by
-    Euclidean distance in double precision, ties by the smaller id."""
+    Euclidean distance in double precision, ties by the smaller id. Repeated rows count once, on both sides;
+    rows that share an id but not a vector are compared as different vectors. Without vectors or queries there are no rows."""
+    queries = queries.distinct()
     blocks = queries.count() // BLOCK_QUERIES + 1
     # the aliases tell the two sides of the cogroup apart, which both stem from the index
     shards = index.select(F.col("size").alias("size"), F.col("shard").alias("shard")).distinct()
@@ -161,7 +172,10 @@ def search(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFra
             vectors, edges = (np.stack(nodes[c].to_numpy()) for c in ("vector", "edges"))
             ids, own_ids = nodes["ids"].to_pylist(), block["vec_id"].to_pylist()
             queries = np.stack(block["vector"].to_numpy())
-            met = beam_search(vectors, edges, nodes["start"][0].as_py(), queries, BEAM)
+            middle = vectors.mean(axis=0, dtype=np.float64)
+            near, asked_for = centred(vectors, middle), centred(queries, middle)
+            met = np.concatenate([beam_search(near, edges, nodes["start"][0].as_py(), asked_for[at:at + SEARCHED], BEAM)
+                                  for at in range(0, len(queries), SEARCHED)])
             for own, query, hits in zip(own_ids, queries.astype(np.float64), met):
                 hits = hits[hits >= 0][:2 * k]
                 scores = np.sqrt(np.square(vectors[hits].astype(np.float64) - query).sum(axis=1)).tolist()
