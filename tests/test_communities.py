@@ -44,10 +44,20 @@ def test_one_move_step_equals_the_model(spark, edges):
     assert {r["move"]: r["count"] for r in moved.groupBy("move").count().collect()} == {k: n for k, n in moves.items() if n}
 
 
-def test_long_rank_chain_is_seeded_completely(spark):
+@pytest.mark.parametrize("last_edges", [0, 30, C.LAST_EDGES])
+def test_long_rank_chain_is_seeded_completely(spark, last_edges):
     edges = {(i, j) for i in range(40) for j in (i + 1, i + 2)}
     g = SG.prepare_graph(spark.createDataFrame(sorted(edges), "a bigint, b bigint"))
-    assert labels_of(C.initial_partition(g)) == brute.initial_partition(brute.prepared(edges))
+    assert labels_of(C.initial_partition(g, last_edges=last_edges)) == brute.initial_partition(brute.prepared(edges))
+
+
+def test_local_wcc_with_hubs_equals_the_plain_join(spark):
+    g = SG.prepare_graph(spark.createDataFrame(sorted(groups_graph()), "a bigint, b bigint"), min_hub_degree=4)
+    assert g.hub_ids is not None
+    labels = C.initial_partition(g)
+    spread = sorted(map(tuple, C.local_wcc(g, labels).collect()))
+    g.hub_ids = None
+    assert spread == sorted(map(tuple, C.local_wcc(g, labels).collect()))
 
 
 def test_reseeding_keeps_fixed_labels_and_every_vertex_once(spark):

@@ -14,8 +14,12 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +31,8 @@ from tgraph.session import discard, materialize
 log = logging.getLogger(__name__)
 
 REMOVE_MARGIN = 0.00001
+#: So many edges among undecided vertices fit into one task with room to spare (some 100 MB).
+LAST_EDGES = 500_000
 
 
 def _rank_struct(prefix: str = ""):
@@ -67,62 +73,89 @@ def rank_oriented_edges(g: PreparedGraph) -> DataFrame:
 
 
 def initial_partition(g: PreparedGraph, oriented: DataFrame | None = None, fixed: DataFrame | None = None,
-                      checkpoint: bool = True) -> DataFrame:
+                      checkpoint: bool = True, last_edges: int = LAST_EDGES) -> DataFrame:
     """Labels c(v) solving: c(v) = v when no higher-ranked neighbour u has c(u) = u, else the
     highest-ranked such u. Unique; computed by peeling.
 
     Each round, undecided vertices with no undecided higher-ranked neighbour become centres
-    and their undecided lower neighbours become members; the edge set shrinks to edges among
-    undecided vertices. Members finally take their best centre neighbour. Every round settles at
-    least the highest-ranked undecided vertex, so the rounds end by themselves.
+    and their lower neighbours become members; the edge set shrinks to edges among undecided
+    vertices. As soon as no more than ``last_edges`` are left, one task settles all remaining
+    ranks at once, so long chains of ranks do not cost a round each. Members finally take their
+    best centre neighbour.
 
     ``fixed`` (vertex, c_id), optional: vertices whose labels are given and stay; a fixed
     vertex counts as a centre when c_id = vertex. Only the other vertices are decided.
     """
     d = oriented if oriented is not None else rank_oriented_edges(g)
     d = _ckpt(d.select("lo", "hi", "hi_rank"), checkpoint)
-    verts = g.vdata.select("vertex")
+    undecided, live = g.vdata.select("vertex"), d.select("lo", "hi")
+    fixed_centres = g.vdata.limit(0).select("vertex")
     if fixed is not None:
         fixed = fixed.select("vertex", "c_id")
         fixed_centres = fixed.where(F.col("c_id") == F.col("vertex")).select("vertex")
-        undecided = verts.join(fixed.select("vertex"), "vertex", "left_anti")
         # undecided vertices below a fixed centre are members from the start
-        first_members = _attach(d, "hi", fixed_centres.withColumnRenamed("vertex", "_c"), "_c", g, "left_semi")
-        first_members = first_members.select(F.col("lo").alias("vertex")).distinct().join(undecided, "vertex", "left_semi")
-        members = first_members
-        undecided = undecided.join(first_members, "vertex", "left_anti")
-    else:
-        fixed_centres = members = g.vdata.limit(0).select("vertex")
-    centres = g.vdata.limit(0).select("vertex")
-    undecided = _ckpt(undecided if fixed is not None else verts, checkpoint)
-    live = d
-    rounds = 0
-    while True:
-        und = undecided.withColumnRenamed("vertex", "_u")
-        live = _attach(live, "lo", und, "_u", g, "left_semi")
-        live = _ckpt(_attach(live, "hi", und, "_u", g, "left_semi"), checkpoint)
-        if undecided.isEmpty():
-            break
-        rounds += 1
-        log.info("seeding round %d", rounds)
-        blocked = live.select(F.col("lo").alias("vertex")).distinct()
-        new_c = _ckpt(undecided.join(blocked, "vertex", "left_anti"), checkpoint)
-        new_m = _attach(live, "hi", new_c.withColumnRenamed("vertex", "_c"), "_c", g, "left_semi")
-        new_m = _ckpt(new_m.select(F.col("lo").alias("vertex")).distinct(), checkpoint)
-        centres = centres.unionByName(new_c)
-        members = members.unionByName(new_m)
-        undecided = _ckpt(undecided.join(new_c, "vertex", "left_anti").join(new_m, "vertex", "left_anti"), checkpoint)
-    centres = _ckpt(centres, checkpoint)
-    cset = centres.unionByName(fixed_centres).withColumnRenamed("vertex", "_c")
+        members = _below(live, fixed_centres, g)
+        undecided = undecided.join(fixed.select("vertex"), "vertex", "left_anti").join(members, "vertex", "left_anti")
+        undecided = _ckpt(undecided, checkpoint)
+        live = _ckpt(_among(live, undecided, g), checkpoint)
+    centres = []
+    while live.count() > last_edges:
+        log.info("seeding round %d", len(centres) + 1)
+        found = undecided.join(live.select(F.col("lo").alias("vertex")).distinct(), "vertex", "left_anti")
+        centres.append(_ckpt(found, checkpoint))
+        left = undecided.join(centres[-1], "vertex", "left_anti").join(_below(live, centres[-1], g), "vertex", "left_anti")
+        left = _ckpt(left, checkpoint)
+        fewer = _ckpt(_among(live, left, g), checkpoint)
+        discard(undecided, live)
+        undecided, live = left, fewer
+    last_members = live.coalesce(1).mapInPandas(_settle, "vertex long")
+    centres.append(_ckpt(undecided.join(last_members, "vertex", "left_anti"), checkpoint))
+    centre = reduce(DataFrame.unionByName, centres)
     # members join their highest-ranked centre neighbour (always ranked above them)
-    cand = _attach(d, "hi", cset, "_c", g, "left_semi")
-    cand = cand.join(members, cand["lo"] == members["vertex"], "left_semi")
-    best = cand.groupBy("lo").agg(F.max(F.struct("hi_rank", "hi")).alias("_b")).select(
-        F.col("lo").alias("vertex"), F.col("_b.hi").alias("c_id"))
-    labels = centres.select("vertex", F.col("vertex").alias("c_id")).unionByName(best)
+    cand = _attach(d, "hi", centre.unionByName(fixed_centres).withColumnRenamed("vertex", "_c"), "_c", g, "left_semi")
+    if fixed is not None:
+        cand = _attach(cand, "lo", fixed.select(F.col("vertex").alias("_f")), "_f", g, "left_anti")
+    best = cand.groupBy("lo").agg(F.max("hi_rank").alias("best")).select(F.col("lo").alias("vertex"), F.col("best.id").alias("c_id"))
+    labels = centre.select("vertex", F.col("vertex").alias("c_id")).unionByName(best)
     if fixed is not None:
-        labels = labels.unionByName(fixed.join(verts, "vertex", "left_semi"))
-    return _ckpt(labels, checkpoint)
+        labels = labels.unionByName(fixed.join(g.vdata.select("vertex"), "vertex", "left_semi"))
+    labels = _ckpt(labels, checkpoint)
+    if checkpoint:
+        discard(d, undecided, live, *centres)
+    return labels
+
+
+def _below(edges: DataFrame, centres: DataFrame, g: PreparedGraph) -> DataFrame:
+    """The lower ends of edges whose higher end is one of ``centres``."""
+    found = _attach(edges, "hi", centres.withColumnRenamed("vertex", "_c"), "_c", g, "left_semi")
+    return found.select(F.col("lo").alias("vertex")).distinct()
+
+
+def _among(edges: DataFrame, vertices: DataFrame, g: PreparedGraph) -> DataFrame:
+    ends = vertices.withColumnRenamed("vertex", "_u")
+    return _attach(_attach(edges, "lo", ends, "_u", g, "left_semi"), "hi", ends, "_u", g, "left_semi")
+
+
+def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The members among the vertices of all edges (lo, hi): those with a centre above them. Vertices
+    are decided from the top, each one once all vertices above it are."""
+    below, waiting = defaultdict(list), Counter()
+    for batch in batches:
+        for lo, hi in zip(batch["lo"].tolist(), batch["hi"].tolist()):
+            below[hi].append(lo)
+            waiting[lo] += 1
+    ready = [v for v in below if v not in waiting]
+    members = set()
+    while ready:
+        v = ready.pop()
+        lower = below.get(v, ())
+        if v not in members:
+            members.update(lower)
+        for u in lower:
+            waiting[u] -= 1
+            if not waiting[u]:
+                ready.append(u)
+    yield pd.DataFrame({"vertex": pd.Series(sorted(members), dtype="int64")})
 
 
 # ------------------------------------------------------------------ statistics
@@ -164,14 +197,19 @@ def neighbor_counts(g: PreparedGraph, labels: DataFrame, ledges: DataFrame) -> D
     return g.vdata.select("vertex", "vt").join(agg, "vertex")
 
 
-def community_triangles(g: PreparedGraph, labels: DataFrame) -> DataFrame:
-    """vertex, t, t_in: triangles through the vertex with all three ends in its community."""
+def _inner_triangles(g: PreparedGraph, labels: DataFrame) -> DataFrame:
     t = g.triangles
     for end in ("a", "b", "c"):
         lab = labels.select(F.col("vertex").alias(f"_l{end}"), F.col("c_id").alias(f"c{end}"))
         t = _attach(t, end, lab, f"_l{end}", g)
-    inside = t.where((F.col("ca") == F.col("cb")) & (F.col("cb") == F.col("cc")))
-    ins = inside.select(F.explode(F.array("a", "b", "c")).alias("vertex"), F.lit(1).alias("t_in"))
+        if end != "a":
+            t = t.where(F.col("ca") == F.col(f"c{end}"))
+    return t
+
+
+def community_triangles(g: PreparedGraph, labels: DataFrame) -> DataFrame:
+    """vertex, t, t_in: triangles through the vertex with all three ends in its community."""
+    ins = _inner_triangles(g, labels).select(F.explode(F.array("a", "b", "c")).alias("vertex"), F.lit(1).alias("t_in"))
     zero = g.vdata.select("vertex", F.lit(0).alias("t_in"))
     agg = ins.unionByName(zero).groupBy("vertex").agg(F.sum("t_in").cast("bigint").alias("t_in"))
     return g.vdata.select("vertex", "t").join(agg, "vertex")
@@ -186,11 +224,11 @@ class PartitionState:
     ledges: DataFrame          # a, b, ca, cb
     stats: DataFrame           # c_id, r, a, b, d
     vcd: DataFrame             # vertex, c_id, edges, own
-    community_hubs: DataFrame  # _hub: communities with the most edge rows
+    community_hubs: DataFrame | None  # communities with the most edge rows, if any stand out
 
     def release(self) -> None:
         """Delete the files of the products; the labels stay."""
-        discard(self.ledges, self.stats, self.vcd, self.community_hubs)
+        discard(self.ledges, self.stats, self.vcd)
 
 
 def partition_state(g: PreparedGraph, labels: DataFrame, checkpoint: bool = True) -> PartitionState:
@@ -200,13 +238,12 @@ def partition_state(g: PreparedGraph, labels: DataFrame, checkpoint: bool = True
     ledges = _ckpt(labelled_edges(g, labels), checkpoint)
     stats = _ckpt(community_stats(labels, ledges), checkpoint)
     vcd = _ckpt(vertex_community_degrees(labels, ledges), checkpoint)
-    chubs = _ckpt(_community_hubs(stats), checkpoint)
-    return PartitionState(labels, ledges, stats, vcd, chubs)
+    return PartitionState(labels, ledges, stats, vcd, _community_hubs(stats))
 
 
-def _community_hubs(stats: DataFrame) -> DataFrame:
+def _community_hubs(stats: DataFrame) -> DataFrame | None:
     vol = stats.select(F.col("c_id").alias("vertex"), (F.col("r") + 2 * F.col("a") + F.col("b")).alias("degree"))
-    return skew.hubs(vol)
+    return skew.known_hubs(vol)
 
 
 def _by_community(df: DataFrame, key: str, st: PartitionState, cols: dict, how: str = "inner") -> DataFrame:
@@ -217,15 +254,16 @@ def _by_community(df: DataFrame, key: str, st: PartitionState, cols: dict, how:
 
 def local_wcc(g: PreparedGraph, labels: DataFrame, st: PartitionState | None = None) -> DataFrame:
     """vertex, c_id, wcc (and the terms t, vt, t_in, vt_in, r)."""
-    own_state = st is None
     st = st if st is not None else partition_state(g, labels)
-    tin = community_triangles(g, labels)
-    vin = neighbor_counts(g, labels, st.ledges)
-    per = labels.join(tin, "vertex").join(vin, "vertex")
+    none = F.lit(None).cast("long")
+    parts = labels.join(g.vdata, "vertex").select("vertex", "c_id", "t", "vt", F.lit(0).alias("t_in"), F.lit(0).alias("vt_in"))
+    for rows, ends, t_in, vt_in in ((_inner_triangles(g, labels), "abc", 1, 0), (st.ledges.where("ca = cb"), "ab", 0, 1)):
+        parts = parts.union(rows.select(F.explode(F.array(*ends)), none, none, none, F.lit(t_in), F.lit(vt_in)))
+    per = parts.groupBy("vertex").agg(
+        *[F.max(c).alias(c) for c in ("c_id", "t", "vt")], *[F.sum(c).alias(c) for c in ("t_in", "vt_in")])
     per = _by_community(per, "c_id", st, {"r": "r"})
-    out = per.select("vertex", "c_id", "t", "vt", "t_in", "vt_in", "r",
-                     wf.local_wcc("t", "vt", "t_in", "vt_in", "r").alias("wcc"))
-    return out
+    return per.select("vertex", "c_id", "t", "vt", "t_in", "vt_in", "r",
+                      wf.local_wcc("t", "vt", "t_in", "vt_in", "r").alias("wcc"))
 
 
 def global_wcc_value(g: PreparedGraph, labels: DataFrame, st: PartitionState | None = None) -> float:
@@ -256,16 +294,18 @@ def removal_gains(g: PreparedGraph, terms: DataFrame) -> DataFrame:
     return wf.with_removal_gain(terms, "own_r", "own_a", "own_b", "d_in", "d_out", w, v, out="wcc_r")
 
 
-def insertion_gains(g: PreparedGraph, st: PartitionState) -> DataFrame:
-    """vertex, c_id (candidate, not its own), d_in, d_out, gain, and the candidate's r."""
+def insertion_gains(g: PreparedGraph, st: PartitionState, vertices: DataFrame | None = None) -> DataFrame:
+    """vertex, c_id (candidate, not its own), d_in, d_out, gain, and the candidate's r. ``vertices``
+    (vertex, vt and more) replaces the plain vertex data; its other columns are passed on."""
+    vertices = g.vdata.select("vertex", "vt") if vertices is None else vertices
+    more = [c for c in vertices.columns if c not in ("vertex", "vt")]
     cand = st.vcd.where(~F.col("own")).select("vertex", F.col("c_id").alias("cand"), F.col("edges").alias("d_in_c"))
-    vt = g.vdata.select(F.col("vertex").alias("_tv"), "vt")
-    cand = skew.lookup(cand, "vertex", vt, "_tv", hub_ids=g.hub_ids)
+    cand = skew.lookup(cand, "vertex", vertices, "vertex", hub_ids=g.hub_ids)
     cand = _by_community(cand, "cand", st, {"r": "cr", "a": "ca_", "b": "cb_"})
     cand = cand.withColumn("d_out", F.col("vt") - F.col("d_in_c"))
     w, v = F.lit(float(g.global_cc)), F.lit(float(g.n_vertices))
     cand = wf.with_insertion_gain(cand, "cr", "ca_", "cb_", "d_in_c", "d_out", w, v, out="gain")
-    return cand.select("vertex", F.col("cand").alias("c_id"), F.col("d_in_c").alias("d_in"), "d_out", "gain", "cr")
+    return cand.select("vertex", F.col("cand").alias("c_id"), F.col("d_in_c").alias("d_in"), "d_out", "gain", "cr", *more)
 
 
 def insertion_stats(g: PreparedGraph, st: PartitionState) -> DataFrame:
@@ -291,9 +331,7 @@ def best_movement(g: PreparedGraph, labels: DataFrame, st: PartitionState | None
     """
     st = st if st is not None else partition_state(g, labels)
     terms = _ckpt(removal_gains(g, vertex_terms(g, st)))
-    ins = insertion_gains(g, st)
-    wr = terms.select(F.col("vertex").alias("_rv"), "wcc_r")
-    ins = skew.lookup(ins, "vertex", wr, "_rv", hub_ids=g.hub_ids)
+    ins = insertion_gains(g, st, terms.select("vertex", "vt", "wcc_r"))
     ins = ins.withColumn("wcc_t", F.col("wcc_r") + F.col("gain"))
     ok = ins.where((F.col("cr") > 1) & wf.gt("wcc_t", F.lit(0.0)))
     best = ok.groupBy("vertex").agg(F.max(F.struct(F.col("wcc_t"), (-F.col("c_id")).alias("neg_c"))).alias("_b"))

@@ -30,6 +30,17 @@ def hubs(degrees: DataFrame, vertex: str = "vertex", degree: str = "degree",
     return found.select(F.col(vertex).alias("_hub"), (F.ceil(rows / int(min_degree)) + 1).cast("int").alias("_salts"))
 
 
+def known_hubs(degrees: DataFrame, vertex: str = "vertex", degree: str = "degree",
+               min_degree: int = DEFAULT_MIN_HUB_DEGREE) -> DataFrame | None:
+    """:func:`hubs`, found once and kept as a list of at most ``HUB_SHARE`` rows; None where no vertex is a
+    hub, so that each later :func:`lookup` is a plain join."""
+    largest = degrees.agg(F.max(degree)).collect()[0][0]
+    if largest is None or largest < min_degree:
+        return None
+    found = hubs(degrees, vertex, degree, min_degree).collect()
+    return degrees.sparkSession.createDataFrame(found, "_hub long, _salts int") if found else None
+
+
 def lookup(df: DataFrame, key: str, table: DataFrame, table_key: str, how: str = "inner",
            hub_ids: DataFrame | None = None) -> DataFrame:
     """``df`` joined with ``table`` on ``df[key] == table[table_key]``; ``table`` must hold at

@@ -29,7 +29,7 @@ class PreparedGraph:
     triangles: DataFrame    # a, b, c
     pruned: DataFrame       # a, b (edges of G')
     vdata: DataFrame        # vertex, t, vt, cc (vertices of G')
-    hub_ids: DataFrame      # _hub: high-degree vertices of G' for salted joins
+    hub_ids: DataFrame | None  # high-degree vertices of G' for salted joins, if there are any
     n_vertices: int         # V of G
     global_cc: float        # sum cc / V
 
@@ -114,7 +114,7 @@ def prepare_graph(edges: DataFrame, checkpoint: bool = True, **opts) -> Prepared
     vertices = graph_vertices(edges)
     n_vertices = vertices.count()
     sum_cc = vdata.agg(F.sum("cc")).collect()[0][0] or 0.0
-    hub_ids = keep(skew.hubs(vdata, degree="vt", min_degree=opts.get("min_hub_degree", skew.DEFAULT_MIN_HUB_DEGREE)))
+    hub_ids = skew.known_hubs(vdata, degree="vt", min_degree=opts.get("min_hub_degree", skew.DEFAULT_MIN_HUB_DEGREE))
     gcc = sum_cc / n_vertices if n_vertices else 0.0
     return PreparedGraph(edges, vertices, triangles, pruned, vdata, hub_ids, n_vertices, gcc)
 
