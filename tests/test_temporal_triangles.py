@@ -55,3 +55,16 @@ def test_per_vertex_counts_sum_to_three_per_triangle(spark):
     total = T.count_of(T.joint_triangles(df)).collect()[0][0]
     per = T.joint_triangles_per_vertex(df).agg(F.sum("triangles")).collect()[0][0]
     assert per == 3 * total
+
+
+def test_many_windows_count_each_triangle_once(spark):
+    # short intervals, so that triangles come and go several times within a window
+    rnd = random.Random(5)
+    rows = random_rows(5, 8) + [(a, b, s, s + rnd.randrange(6)) for a in range(6) for b in range(a) for s in range(0, 120, 9)]
+    windows = [(1, 0, 130, None), (2, 20, 70, 0.0), (3, 20, 70, 40.0), (4, 50, 50, 100.0), (5, 90, 10, None), (6, 500, 600, None), (7, 12, 31, 10.0)]
+    found = T.triangle_variant_comparison(
+        spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(windows, "window_id bigint, lo bigint, hi bigint, threshold_pct double"))
+    static = len(brute.triangles(brute.simple_graph([(r[0], r[1]) for r in rows])))
+    count = lambda **how: len(brute.temporal_triangle_counts(rows, **how))
+    want = [(i, static, count(), count(window=(lo, hi)), count(window=(lo, hi), threshold=p)) for i, lo, hi, p in windows]
+    assert sorted(map(tuple, found.collect())) == want

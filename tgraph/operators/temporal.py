@@ -219,9 +219,8 @@ def window_triangle_histogram(df: DataFrame, lo: int, hi: int, width: int, **opt
 
 # ---------------------------------------------------------------- many windows
 
-def tag_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """One row per (row, window it meets): adds window_id, clip t_start/t_end, coverage flag
-    ``kept`` (passes the window's threshold; null threshold keeps all).
+def _meeting(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """``rows`` (with ``t_start, t_end``) beside ``window_id, lo, hi, p`` of each window that they meet.
 
     The time that the windows span is cut into equal stretches, and rows are joined with windows
     on a common stretch: the first one that both touch, so that each pair meets once."""
@@ -234,10 +233,16 @@ def tag_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
     wide = w.select("*", stretch(F.col("lo")).alias("_w0"), F.explode(F.sequence(stretch(F.col("lo")), stretch(F.col("hi")))).alias("_s"))
     near = rows.where(iv.meets("t_start", "t_end", first, last)).select(
         "*", start.alias("_r0"), F.explode(F.sequence(start, stretch(F.least("t_end", F.lit(last))))).alias("_s"))
+    both = near.join(wide, "_s").where((F.col("_s") == F.greatest("_r0", "_w0")) & iv.meets("t_start", "t_end", F.col("lo"), F.col("hi")))
+    return both.drop("_s", "_r0", "_w0")
+
+
+def tag_windows(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """One row per (row, window it meets): adds window_id, clip t_start/t_end, coverage flag
+    ``kept`` (passes the window's threshold; null threshold keeps all)."""
     lo, hi, p = F.col("lo"), F.col("hi"), F.col("p")
-    tagged = near.join(wide, "_s").where((F.col("_s") == F.greatest("_r0", "_w0")) & iv.meets("t_start", "t_end", lo, hi))
     cov = iv.coverage_pct("t_start", "t_end", lo, hi)
-    return tagged.select(
+    return _meeting(rows, windows).select(
         "window_id", "a", "b",
         iv.clip_start("t_start", lo).alias("t_start"), iv.clip_end("t_end", hi).alias("t_end"),
         F.col("t_start").alias("raw_start"), F.col("t_end").alias("raw_end"),
@@ -250,19 +255,33 @@ def _for_each_window(windows: DataFrame, one: DataFrame) -> DataFrame:
     return windows.select("window_id", F.lit(1).alias("_one")).join(F.broadcast(one.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
+def joint_runs(df: DataFrame, **opts) -> DataFrame:
+    """``a, b, c, t_start, t_end, before``: every stretch of time in which a triangle is jointly valid, and
+    the end of its stretch before that (null for its first one)."""
+    merged = src.merge_intervals(src.undirected_rows(df))
+    found = tri.enumerate_triangles(tri.prepare(_rename_interval(merged), **opts), payload=("s", "e"), joint=True)
+    earlier = F.lag("joint_e").over(Window.partitionBy("a", "b", "c").orderBy("joint_s"))
+    return found.select("a", "b", "c", F.col("joint_s").alias("t_start"), F.col("joint_e").alias("t_end"), earlier.alias("before"))
+
+
 def triangle_variant_comparison(df: DataFrame, windows: DataFrame, **opts) -> DataFrame:
-    """Static, joint, windowed and thresholded counts for every window, in one plan."""
+    """Static, joint, windowed and thresholded counts for every window, in one plan.
+
+    Triangles are enumerated once for all windows: a triangle counts in a window at the first of its
+    stretches that meets the window. Only thresholds above 0, which drop edges, need triangles of their own."""
     static_n = count_of(static_triangles(df, **opts), "n")
-    joint_n = count_of(joint_triangles(df, **opts), "n")
-    tagged = tag_windows(src.undirected_rows(df), windows)
-    win = tagged.select("window_id", "a", "b", "t_start", "t_end")
-    thr = tagged.where("kept").select("window_id", "a", "b", "t_start", "t_end")
-    win_n = joint_triangles_of(win, group=("window_id",), **opts).groupBy("window_id").agg(F.count(F.lit(1)).alias("n"))
-    thr_n = joint_triangles_of(thr, group=("window_id",), **opts).groupBy("window_id").agg(F.count(F.lit(1)).alias("n"))
+    runs = joint_runs(df, **opts)
+    joint_n = runs.agg(F.count_if(F.col("before").isNull()).alias("n"))
+    first = _meeting(runs, windows).where("before is null or before < lo")
+    win_n = first.groupBy("window_id", (F.col("p") > 0).alias("drops")).agg(F.count("*").alias("n"))
+    same = F.when(F.col("drops"), F.array(F.lit("windowed"))).otherwise(F.array(F.lit("windowed"), F.lit("thresholded")))
+    thr = tag_windows(src.undirected_rows(df), windows.where("threshold_pct > 0")).where("kept")
+    thr_n = joint_triangles_of(thr.select("window_id", "a", "b", "t_start", "t_end"), group=("window_id",), **opts).groupBy(
+        "window_id").agg(F.count(F.lit(1)).alias("n"))
     long = (
         _for_each_window(windows, static_n).select("window_id", F.lit("static").alias("v"), "n")
         .unionByName(_for_each_window(windows, joint_n).select("window_id", F.lit("joint").alias("v"), "n"))
-        .unionByName(win_n.select("window_id", F.lit("windowed").alias("v"), "n"))
+        .unionByName(win_n.select("window_id", F.explode(same).alias("v"), "n"))
         .unionByName(thr_n.select("window_id", F.lit("thresholded").alias("v"), "n"))
     )
     return long.groupBy("window_id").agg(*[
