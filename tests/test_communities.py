@@ -44,6 +44,18 @@ def test_one_move_step_equals_the_model(spark, edges):
     assert {r["move"]: r["count"] for r in moved.groupBy("move").count().collect()} == {k: n for k, n in moves.items() if n}
 
 
+def test_a_fixed_move_round_takes_few_jobs(spark):
+    g = SG.prepare_graph(spark.createDataFrame(sorted(groups_graph()), "a bigint, b bigint"))
+    labels = C.initial_partition(g)
+    jobs = {}
+    for rounds in (1, 3):
+        spark.sparkContext.setJobGroup(f"move-rounds-{rounds}", "count the jobs of move rounds")
+        assert len(C.fixed_rounds(g, labels, rounds)[1]) == rounds
+        jobs[rounds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"move-rounds-{rounds}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[3] - jobs[1] <= 2 * 12
+
+
 @pytest.mark.parametrize("last_edges", [0, 30, C.LAST_EDGES])
 def test_long_rank_chain_is_seeded_completely(spark, last_edges):
     edges = {(i, j) for i in range(40) for j in (i + 1, i + 2)}

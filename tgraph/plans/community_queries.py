@@ -120,7 +120,8 @@ FROM ({LOCAL_WCC_SQL})"""
 
 def insertion_gain(spark: SparkSession, data_dir: str, modulus: int = FIXED_MODULUS) -> DataFrame:
     g, labels, st = _state(spark, data_dir, modulus)
-    return C.insertion_gains(g, st).select("vertex", "c_id", "d_in", "d_out", "gain")
+    return C.insertion_gains(g, C.neighbour_communities(g, st)).where(~F.col("own")).select(
+        "vertex", "c_id", F.col("edges").alias("d_in"), (F.col("vt") - F.col("edges")).alias("d_out"), "gain")
 
 
 _W_SQL = f"(coalesce((SELECT sum(cc) FROM ({VDATA_SQL})), 0.0) / {_V_SQL})"
