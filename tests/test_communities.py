@@ -72,6 +72,24 @@ def test_local_wcc_with_hubs_equals_the_plain_join(spark):
     assert spread == sorted(map(tuple, C.local_wcc(g, labels).collect()))
 
 
+def test_vertices_that_one_task_can_join_are_no_hubs(spark):
+    """Spreading them would add joins to every round."""
+    degrees = spark.createDataFrame([(1, 6000), (2, 3)], "vertex bigint, degree bigint")
+    assert skew.known_hubs(degrees) is None
+
+
+def test_partition_state_has_the_statistics_of_all_labelled_edges(spark):
+    g = SG.prepare_graph(spark.createDataFrame(sorted(groups_graph()), "a bigint, b bigint"))
+    labels = g.vdata.selectExpr("vertex", "vertex % 3 AS c_id")
+    state = C.partition_state(g, labels)
+    assert state.inner.columns == ["a", "b", "c_id"]
+    found, expected = (sorted(map(tuple, s.collect())) for s in (state.stats, C.community_stats(labels, C.labelled_edges(g, labels))))
+    assert found == expected
+    c = labels_of(labels)
+    inside = {tuple(t) for t in g.triangles.collect() if len({c[v] for v in t}) == 1}
+    assert inside == {tuple(t) for t in C.inner_triangles(g, state.inner).collect()}
+
+
 def test_reseeding_keeps_fixed_labels_and_every_vertex_once(spark):
     edges = groups_graph()
     g = SG.prepare_graph(spark.createDataFrame(sorted(edges), "a bigint, b bigint"))
