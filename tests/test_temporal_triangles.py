@@ -5,12 +5,15 @@ and times, self loops, both orientations, repeated rows, reversed and out-of-dom
 """
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 import brute
 from tgraph.operators import temporal as T
+from tgraph.plans import temporal_queries as tq
+from tgraph.sources import temporal as S
 
 SCHEMA = "src bigint, dst bigint, t_start bigint, t_end bigint"
 
@@ -68,3 +71,24 @@ def test_many_windows_count_each_triangle_once(spark):
     count = lambda **how: len(brute.temporal_triangle_counts(rows, **how))
     want = [(i, static, count(), count(window=(lo, hi)), count(window=(lo, hi), threshold=p)) for i, lo, hi, p in windows]
     assert sorted(map(tuple, found.collect())) == want
+
+
+def _tasks_by_pair(df):
+    """The numbers of tasks over which the plan deals rows by pair."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {int(n) for n in re.findall(r"hashpartitioning\(a#\d+L?, b#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)}
+
+
+@pytest.fixture
+def many_rows(spark, tmp_path, monkeypatch):
+    """A folder of tables with 1,000 temporal edges, of which a task takes some 50."""
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 50)
+    spark.range(1000).selectExpr("id AS src", "id + 1 AS dst", "id AS t_start", "id + 5 AS t_end").write.parquet(f"{tmp_path}/interval_edges.parquet")
+    spark.createDataFrame([(1, 0, 9, 50.0)], "window_id long, lo long, hi long, threshold_pct double").write.parquet(f"{tmp_path}/query_windows.parquet")
+    return str(tmp_path)
+
+
+def test_edge_change_timeline_takes_more_tasks_for_more_rows(spark, many_rows):
+    changes = tq.edge_change_timeline(spark, many_rows)
+    assert _tasks_by_pair(changes) == {21}
+    assert changes.selectExpr("sum(added)", "sum(removed)", "max(live)").first()[:] == (1000, 1000, 6)

@@ -186,7 +186,7 @@ def edge_change_timeline(df: DataFrame) -> DataFrame:
     """Pairs that appear, disappear and are live at each time at which a pair does either.
 
     Times are summed up in blocks, whose totals are few, so no task orders all of them."""
-    spans = src.merge_intervals(src.undirected_rows(df))
+    spans = src.merge_intervals(src.by_pair(src.undirected_rows(df)))
     one, none = F.lit(1), F.lit(0)
     ends = F.array(F.struct(F.col("t_start").alias("t"), one.alias("added"), none.alias("removed")),
                    F.struct(F.col("t_end").alias("t"), none.alias("added"), one.alias("removed")))

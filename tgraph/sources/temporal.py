@@ -22,6 +22,9 @@ TEMPORAL_SCHEMA = T.StructType(
     ]
 )
 
+#: So many rows can be grouped or sorted in one task within some 100 MB.
+ROWS_PER_TASK = 250_000
+
 
 def read_interval_edges(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet temporal edge table."""
@@ -50,6 +53,13 @@ def _pair(df: DataFrame) -> DataFrame:
     return df.withColumn("a", F.least("src", "dst")).withColumn("b", F.greatest("src", "dst"))
 
 
+def by_pair(rows: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``rows`` with all rows of a pair in one task, and at most about ``ROWS_PER_TASK`` rows in each. What is then grouped
+    or ordered within pairs needs no further shuffle, and its memory does not grow with the table."""
+    tasks = max(rows.count() // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, a, b)
+
+
 def undirected_rows(df: DataFrame) -> DataFrame:
     """Rows of the temporal graph (dst present, no self loop) as unordered pairs (a < b),
     intervals as stored (possibly null or reversed), multiplicity kept."""
