@@ -92,3 +92,9 @@ def test_edge_change_timeline_takes_more_tasks_for_more_rows(spark, many_rows):
     changes = tq.edge_change_timeline(spark, many_rows)
     assert _tasks_by_pair(changes) == {21}
     assert changes.selectExpr("sum(added)", "sum(removed)", "max(live)").first()[:] == (1000, 1000, 6)
+
+
+def test_interval_edge_quality_report_takes_more_tasks_for_more_rows(spark, many_rows):
+    report = tq.interval_edge_quality_report(spark, many_rows)
+    assert _tasks_by_pair(report) == {21}
+    assert dict(map(tuple, report.collect()))["rows"] == 1000

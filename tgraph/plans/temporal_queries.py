@@ -65,9 +65,9 @@ GROUP BY 1, 2
 
 
 def interval_edge_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per defect check with its count. The table is read once and grouped into distinct
+    """One row per defect check with its count. The table is dealt by pairs, grouped into distinct
     rows, these into pairs, and every check is a sum over the groups."""
-    df = _edges(spark, data_dir)
+    df = S.by_pair(_edges(spark, data_dir).select("*", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")))
     both = F.col("t_start").isNotNull() & F.col("t_end").isNotNull()
     outside = (F.col("t_start") < 1) | (F.col("t_start") > 100000) | (F.col("t_end") < 1) | (F.col("t_end") > 100000)
     checks = {
@@ -79,8 +79,8 @@ def interval_edge_quality_report(spark: SparkSession, data_dir: str) -> DataFram
         "out_of_range": both & outside,
         "pair_rows": F.col("src") != F.col("dst"),
     }
-    distinct = df.groupBy("src", "dst", "t_start", "t_end").agg(F.count(F.lit(1)).alias("n"))
-    pairs = distinct.groupBy(F.least("src", "dst"), F.greatest("src", "dst")).agg(
+    distinct = df.groupBy("a", "b", "src", "dst", "t_start", "t_end").agg(F.count(F.lit(1)).alias("n"))
+    pairs = distinct.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("distinct_rows"), *[F.sum(F.when(hit, F.col("n")).otherwise(0)).alias(c) for c, hit in checks.items()])
     names = ["rows", "null_dst", "null_interval", "self_loop", "reversed_interval", "out_of_range",
              "exact_repeat", "parallel_pair"]
