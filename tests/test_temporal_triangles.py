@@ -98,3 +98,10 @@ def test_interval_edge_quality_report_takes_more_tasks_for_more_rows(spark, many
     report = tq.interval_edge_quality_report(spark, many_rows)
     assert _tasks_by_pair(report) == {21}
     assert dict(map(tuple, report.collect()))["rows"] == 1000
+
+
+def test_window_edge_counts_takes_more_tasks_for_more_rows(spark, many_rows):
+    counts = tq.window_edge_counts(spark, many_rows)
+    assert _tasks_by_pair(counts) == {21}
+    # the edges that begin at times 0 to 5 cover half of the window or more
+    assert counts.collect() == [(1, 10, 6, 6)]

@@ -293,24 +293,13 @@ def triangle_variant_comparison(df: DataFrame, windows: DataFrame, **opts) -> Da
 def window_edge_counts(df: DataFrame, windows: DataFrame) -> DataFrame:
     """Per window: distinct edges meeting it, those passing its threshold, and distinct
     pairs among the latter."""
-    edges = src.canonical_interval_edges(df)
-    tagged = tag_windows(edges, windows)
-    per_edge = tagged.groupBy("window_id").agg(
-        F.count(F.lit(1)).alias("overlapping"),
-        F.count(F.when(F.col("kept"), F.lit(1))).alias("kept"),
-    )
-    pairs = (tagged.where("kept").select("window_id", "a", "b").distinct()
-             .groupBy("window_id").agg(F.count(F.lit(1)).alias("distinct_pairs_kept")))
-    zeros = windows.select("window_id")
-    long = (
-        per_edge.select("window_id", "overlapping", "kept", F.lit(None).cast("bigint").alias("distinct_pairs_kept"))
-        .unionByName(pairs.select("window_id", F.lit(None).cast("bigint").alias("overlapping"),
-                                  F.lit(None).cast("bigint").alias("kept"), "distinct_pairs_kept"))
-        .unionByName(zeros.select("window_id", F.lit(0).cast("bigint").alias("overlapping"),
-                                  F.lit(0).cast("bigint").alias("kept"),
-                                  F.lit(0).cast("bigint").alias("distinct_pairs_kept")))
-    )
-    return long.groupBy("window_id").agg(*[F.max(c).alias(c) for c in ("overlapping", "kept", "distinct_pairs_kept")])
+    edges = src.by_pair(src.undirected_rows(df)).where("t_start is not null and t_end is not null").distinct()
+    pairs = tag_windows(edges, windows).groupBy("window_id", "a", "b").agg(
+        F.count(F.lit(1)).alias("overlapping"), F.count_if("kept").alias("kept"))
+    pairs = pairs.select("window_id", "overlapping", "kept", (F.col("kept") > 0).cast("bigint").alias("distinct_pairs_kept"))
+    zero = F.lit(0).cast("bigint")
+    return pairs.union(windows.select("window_id", zero, zero, zero)).groupBy("window_id").agg(
+        *[F.sum(c).alias(c) for c in ("overlapping", "kept", "distinct_pairs_kept")])
 
 
 # ---------------------------------------------------------------- edge listings
