@@ -56,6 +56,34 @@ def test_a_fixed_move_round_takes_few_jobs(spark):
     assert jobs[3] - jobs[1] <= 2 * 12
 
 
+def test_a_move_round_shuffles_its_rows_few_times(spark):
+    """Each further shuffle is a job of its own and sends all edges once more."""
+    g = SG.prepare_graph(spark.createDataFrame(sorted(groups_graph()), "a bigint, b bigint"))
+    labels = C.initial_partition(g)
+    C.fixed_rounds(g, labels, 1)
+    jobs = {}
+    for rounds in (1, 3):
+        spark.sparkContext.setJobGroup(f"short-rounds-{rounds}", "count the jobs of move rounds")
+        C.fixed_rounds(g, labels, rounds)
+        jobs[rounds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"short-rounds-{rounds}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[3] - jobs[1] <= 2 * 6
+
+
+@pytest.mark.parametrize("min_hub_degree", [4, 500_000])
+def test_rounds_equal_single_move_steps_and_plain_scores(spark, min_hub_degree):
+    g = SG.prepare_graph(spark.createDataFrame(sorted(groups_graph() | random_graph(9)), "a bigint, b bigint"), min_hub_degree=min_hub_degree)
+    seeded = labels = C.initial_partition(g)
+    found = C.refine(g, seeded)
+    assert found.initial_wcc == pytest.approx(C.global_wcc_value(g, seeded), rel=1e-12)
+    for info, moved in zip(found.rounds, found.moves):
+        step = C.best_movement(g, labels)
+        assert sorted(map(tuple, moved.collect())) == sorted(map(tuple, step.select(*C.MOVED).collect()))
+        labels = moved.select("vertex", "c_id")
+        assert info["wcc"] == pytest.approx(C.global_wcc_value(g, labels), rel=1e-12)
+    assert labels_of(C.fixed_rounds(g, seeded, len(found.rounds))[0]) == labels_of(labels)
+
+
 @pytest.mark.parametrize("last_edges", [0, 30, C.LAST_EDGES])
 def test_long_rank_chain_is_seeded_completely(spark, last_edges):
     edges = {(i, j) for i in range(40) for j in (i + 1, i + 2)}
